@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.plans import analyses
+from taxilens.operators import spatial
+from taxilens.operators.stats import size_audit
+from taxilens.plans import analyses, locations, metrics, points, quality, series
 from taxilens.plans.trips import payment_lookup, type_trips, write_trip_table
 from taxilens.session import fresh_dir, use_utc
 from taxilens.sources import tables
-from taxilens.sources.sinks import write_csv
+from taxilens.sources.sinks import write_csv, write_table
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +91,211 @@ def trip_duration_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_trip_locations(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.yearly_trip_locations(_trips(spark, folder))
+
+
+# --- the year's points and the map -----------------------------------------
+
+def _year_points(spark: SparkSession, folder: str, year: int = 2010) -> DataFrame:
+    """The year's distinct points, checkpointed once for the statistics that follow.
+
+    A reliable checkpoint writes the set to the shared checkpoint folder and
+    cuts the lineage, so the several passes over it neither repeat the scan
+    and deduplication nor depend on cached blocks of a lost executor.
+    """
+    from taxilens.session import scratch_root
+    scratch_root(spark)
+    return analyses.yearly_trip_locations(_trips(spark, folder), year).checkpoint(eager=True)
+
+
+def location_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.location_summary_stats(_year_points(spark, folder))
+
+
+def location_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.location_iqr_fences(_year_points(spark, folder))
+
+
+def location_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.location_outlier_filter(_year_points(spark, folder))
+
+
+def location_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    pts = _year_points(spark, folder)
+    return size_audit(pts, locations.location_outlier_filter(pts))
+
+
+def location_bounding_box(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial.bounding_box(locations.location_outlier_filter(_year_points(spark, folder)))
+
+
+def location_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.location_density_grid(locations.location_outlier_filter(_year_points(spark, folder)))
+
+
+def approx_location_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return locations.approx_location_quartiles(analyses.yearly_trip_locations(_trips(spark, folder)))
+
+
+# --- cash months as charts --------------------------------------------------
+
+def _cash_months(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.monthly_cash_trips(_trips(spark, folder), _payment(spark, folder)).checkpoint(eager=True)
+
+
+def cash_month_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return series.cash_month_histogram(_cash_months(spark, folder))
+
+
+def cash_month_density_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return series.cash_month_density_curve(_cash_months(spark, folder))
+
+
+def cash_month_dual_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.cash_month_dual_series(
+        analyses.monthly_cash_trips(_trips(spark, folder), _payment(spark, folder)))
+
+
+# --- trip measures -------------------------------------------------------------
+
+def describe_trip_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.describe_trip_metrics(_trips(spark, folder))
+
+
+def trip_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trip_metric_quantiles(_trips(spark, folder))
+
+
+def approx_trip_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_trip_metric_quantiles(_trips(spark, folder))
+
+
+def trip_metric_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trip_metric_fences(_trips(spark, folder))
+
+
+def trip_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trip_outlier_filter(_trips(spark, folder))
+
+
+def trip_outlier_audit(spark: SparkSession, folder: str) -> DataFrame:
+    trips = _trips(spark, folder)
+    return size_audit(trips, metrics.trip_outlier_filter(trips))
+
+
+def trip_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trip_distance_histogram(_trips(spark, folder))
+
+
+def trip_distance_density(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trip_distance_density(_trips(spark, folder))
+
+
+# --- series and distributions --------------------------------------------------
+
+def trips_by_dropoff_year(spark: SparkSession, folder: str) -> DataFrame:
+    return series.trips_by_dropoff_year(_trips(spark, folder))
+
+
+def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return series.passenger_count_distribution(tables.read_raw_trips(spark, folder))
+
+
+def daily_trip_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.daily_trip_series(_trips(spark, folder))
+
+
+def daily_trips_rolling_week(spark: SparkSession, folder: str) -> DataFrame:
+    return series.daily_trips_rolling_week(_trips(spark, folder))
+
+
+def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return series.monthly_revenue_growth(_trips(spark, folder))
+
+
+def monthly_revenue_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    return series.monthly_revenue_by_vendor(_trips(spark, folder))
+
+
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return series.weekday_hour_profile(_trips(spark, folder))
+
+
+# --- points ------------------------------------------------------------------------
+
+def top_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
+    return points.top_pickup_points(tables.read_raw_trips(spark, folder))
+
+
+def approx_top_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
+    return points.approx_top_pickup_points(tables.read_raw_trips(spark, folder))
+
+
+def approx_distinct_points(spark: SparkSession, folder: str) -> DataFrame:
+    return points.approx_distinct_points(tables.read_raw_trips(spark, folder))
+
+
+def pickup_dropoff_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return points.pickup_dropoff_cell_flows(tables.read_raw_trips(spark, folder))
+
+
+def pickup_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return points.pickup_hotspot_clusters(tables.read_raw_trips(spark, folder))
+
+
+# --- data quality ----------------------------------------------------------------------
+
+def unknown_vendor_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_vendor_ids(tables.read_raw_trips(spark, folder), tables.read_vendor_table(spark, folder))
+
+
+def unmapped_payment_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmapped_payment_codes(tables.read_raw_trips(spark, folder), _payment(spark, folder))
+
+
+def vendors_without_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.vendors_without_trips(tables.read_raw_trips(spark, folder),
+                                         tables.read_vendor_table(spark, folder))
+
+
+def vendor_lookup_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.vendor_lookup_duplicates(tables.read_vendor_table(spark, folder))
+
+
+def amount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_consistency_check(tables.read_raw_trips(spark, folder))
+
+
+def negative_duration_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.negative_duration_trips(_trips(spark, folder))
+
+
+def timestamp_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.timestamp_parse_failures(tables.read_raw_trips(spark, folder))
+
+
+def trip_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.trip_exact_dedup(tables.read_raw_trips(spark, folder))
+
+
+def trip_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split trips into the clean trip table and a quarantine table, both written.
+
+    Returns every row with its reason (null for clean rows), read back from
+    the two written tables.
+    """
+    checked = quality.validation_reasons(_trips(spark, folder), tables.read_vendor_table(spark, folder),
+                                         _payment(spark, folder))
+    root = fresh_dir(spark, "validated")
+    write_table(checked.where(checked.reason.isNull()), f"{root}/trips")
+    write_table(checked.where(checked.reason.isNotNull()), f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/trips").unionByName(spark.read.parquet(f"{root}/quarantine"))
+
+
+def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched trip table, written and read back."""
+    enriched = quality.trips_enriched(_trips(spark, folder), tables.read_vendor_table(spark, folder),
+                                      _payment(spark, folder))
+    path = fresh_dir(spark, "trips_enriched")
+    write_table(enriched, path)
+    return spark.read.parquet(path)
