@@ -21,7 +21,7 @@ def payload_reason(value: Column | str) -> Column:
     digits = F.regexp_replace(text, "^0+", "")
     return (F.when(v.isNull(), F.lit("null_value"))
             .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-            .when(~text.rlike("^[0-9]+$"), F.lit("not_integer"))
+            .when(~text.rlike(r"^[0-9]+\z"), F.lit("not_integer"))
             .when((F.length(digits) == 0) | (F.length(digits) > 3), F.lit("out_of_range"))
             .when(text.startswith("0"), F.lit("not_canonical")))
 

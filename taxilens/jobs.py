@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import spatial
 from taxilens.operators.stats import size_audit
-from taxilens.plans import analyses, locations, metrics, points, quality, series
+from taxilens.plans import analyses, locations, metrics, points, quality, series, topics
+from taxilens.streaming import sources as stream_sources
+from taxilens.streaming import topics as stream_topics
+from taxilens.streaming import trips as stream_trips
+from taxilens.streaming.upsert import read_upserted
 from taxilens.plans.trips import payment_lookup, type_trips, write_trip_table
 from taxilens.session import fresh_dir, use_utc
 from taxilens.sources import tables
@@ -299,3 +303,113 @@ def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "trips_enriched")
     write_table(enriched, path)
     return spark.read.parquet(path)
+
+
+# --- topics ---------------------------------------------------------------------------
+
+TOPICS = ("int-feed", "int-feed-replay")
+PUBLISH_TOPIC = "int-feed-out"
+
+
+def topic_decode_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every record; invalid ones also go, with their reason, to a quarantine table."""
+    decoded = topics.decode_records(tables.read_topic_records(spark, folder))
+    write_table(decoded.where(~decoded.valid), fresh_dir(spark, "topic_quarantine"))
+    return decoded
+
+
+def topic_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.dedup_records(tables.read_topic_records(spark, folder))
+
+
+def topic_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.topic_value_counts(tables.read_topic_records(spark, folder))
+
+
+def topic_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.topic_value_summary(tables.read_topic_records(spark, folder))
+
+
+def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.topic_partition_offsets(tables.read_topic_records(spark, folder))
+
+
+def topic_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return topics.late_records(tables.read_topic_records(spark, folder))
+
+
+def _topic_stream(spark: SparkSession, folder: str, topic_list=TOPICS) -> DataFrame:
+    use_utc(spark)
+    return stream_sources.read_topic_stream(spark, topic_list, transport="file", folder=folder,
+                                            file_glob=f"{tables.TOPIC_RECORDS}.parquet")
+
+
+def topic_drain(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain both topics from the earliest offset into a record table and return it."""
+    root = fresh_dir(spark, "topic_drain")
+    stream_topics.drain(_topic_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink")
+
+
+def topic_publish_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every valid delivered payload to the output topic and return what was published."""
+    root = fresh_dir(spark, "topic_publish")
+    stream = _topic_stream(spark, folder, None)
+    numbers = topics.publishable_values(stream)
+    stream_topics.publish(numbers, PUBLISH_TOPIC, transport="file", sink=f"{root}/sink",
+                          checkpoint=f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink")
+
+
+def topic_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "topic_minutes")
+    stream_topics.minute_counts(_topic_stream(spark, folder), f"{root}/result", f"{root}/checkpoint")
+    return read_upserted(spark, f"{root}/result", ["topic", "window_start"],
+                         "topic string, window_start timestamp, window_end timestamp, n bigint, payload_sum bigint")
+
+
+# --- trip streams ---------------------------------------------------------------------
+
+def _trip_stream(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return stream_sources.read_trip_stream(spark, folder, file_glob=f"{tables.TRIPS}.parquet")
+
+
+def stream_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "trip_ingest")
+    stream_trips.ingest(_trip_stream(spark, folder), f"{root}/trips", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/trips")
+
+
+def stream_trip_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "trip_dedup")
+    stream_trips.dedup(_trip_stream(spark, folder), f"{root}/trips", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/trips")
+
+
+def stream_monthly_cash_totals(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "cash_totals")
+    stream_trips.monthly_cash_totals(_trip_stream(spark, folder), _payment(spark, folder),
+                                     f"{root}/result", f"{root}/checkpoint")
+    return stream_trips.shape_monthly_cash(
+        read_upserted(spark, f"{root}/result", ["m"], "m date, qty_trip bigint, cents decimal(30,2)"))
+
+
+def stream_vendor_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "vendor_totals")
+    stream_trips.vendor_revenue_totals(_trip_stream(spark, folder), f"{root}/result", f"{root}/checkpoint")
+    return stream_trips.shape_vendor_revenue(
+        read_upserted(spark, f"{root}/result", ["vendor_id"], "vendor_id string, trips bigint, cents decimal(30,2)"))
+
+
+def stream_daily_tip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "daily_tips")
+    stream_trips.daily_tip_counts(_trip_stream(spark, folder), f"{root}/result", f"{root}/checkpoint")
+    return read_upserted(spark, f"{root}/result", ["day"], "day date, tips bigint")
+
+
+def stream_late_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "late_trips")
+    stream_trips.late_trip_audit(_trip_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink/trips").drop("batch")

@@ -60,7 +60,7 @@ UNION ALL
 SELECT 'total_amount', a1, a3, a3 - a1, a1 - 1.5 * (a3 - a1), a3 + 1.5 * (a3 - a1) FROM f"""
 
 TRIP_METRIC_QUANTILES_SQL = f"""WITH {_CLEAN},
-q AS (SELECT [0.01, 0.25, 0.5, 0.75, 0.99] AS ps,
+q AS (SELECT [0.01, 0.25, 0.5, 0.75, 0.99]::DOUBLE[] AS ps,
              quantile_cont(d, [0.01, 0.25, 0.5, 0.75, 0.99]) AS qd,
              quantile_cont(a, [0.01, 0.25, 0.5, 0.75, 0.99]) AS qa FROM cl)
 SELECT 'trip_distance' AS column_name, unnest(ps) AS prob, unnest(qd) AS value FROM q

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.timestamps import parse_instant
+from taxilens.plans.oracle_sql import PAYMENT_CTE, TRIPS_CTE
 from taxilens.schemas import TRIP_COLUMNS, TRIP_TEXT_COLUMNS
 from taxilens.sources.csv_text import parse_lines_after_preamble
 from taxilens.sources.sinks import write_table
@@ -41,3 +42,13 @@ def payment_lookup(lines: DataFrame) -> DataFrame:
 def vendor_names(vendors: DataFrame) -> DataFrame:
     """The (vendor_id, name) pairs of the vendor lookup, repeats kept."""
     return vendors.select("vendor_id", "name")
+
+
+# --- DuckDB statements of the loaded tables (used by the tests) ---
+
+LOAD_TRIPS_SQL = f"WITH {TRIPS_CTE} SELECT * FROM trips"
+
+LOAD_VENDOR_LOOKUP_SQL = """SELECT vendor_id, name, address, city, state, zip, country, contact, "current"
+FROM vendor_lookup"""
+
+LOAD_PAYMENT_LOOKUP_SQL = f"WITH {PAYMENT_CTE} SELECT * FROM payment"
