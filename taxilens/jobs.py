@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import spatial
 from taxilens.operators.stats import size_audit
-from taxilens.plans import analyses, locations, metrics, points, quality, series, topics
+from taxilens.plans import analyses, locations, metrics, points, quality, report, series, tips_model, topics
 from taxilens.streaming import sources as stream_sources
 from taxilens.streaming import topics as stream_topics
 from taxilens.streaming import trips as stream_trips
@@ -413,3 +413,15 @@ def stream_late_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "late_trips")
     stream_trips.late_trip_audit(_trip_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/sink/trips").drop("batch")
+
+
+# --- model and report ----------------------------------------------------------------------
+
+def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return tips_model.tip_given_classifier(_trips(spark, folder), _payment(spark, folder))
+
+
+def trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch report into a fresh output root and return what it wrote."""
+    return report.trip_report(spark, tables.read_raw_trips(spark, folder), tables.read_vendor_table(spark, folder),
+                              tables.read_payment_lines(spark, folder), fresh_dir(spark, "trip_report"))
