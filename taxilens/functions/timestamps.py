@@ -15,7 +15,6 @@ ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -28,7 +27,10 @@ def parse_instant(text: Column | str) -> Column:
     no row ever fails.
     """
     s = F.col(text) if isinstance(text, str) else text
-    zoned = F.when(s.rlike(_ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    # Once the shape matches, a zone is present exactly when the text ends in
+    # 'Z' or has a sign six characters from its end ('+hh:mm' / '-hh:mm').
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -7,8 +7,8 @@ way:
 
 1. Count each distinct value (one shuffle, combined map-side, so a value
    shared by a third of the rows costs one entry per task).
-2. Cut the distinct values into about ``buckets`` ranges at approximate
-   split points (``percentile_approx``, a bounded sketch).
+2. Range-partition the distinct values into ``buckets`` contiguous ranges
+   (Spark samples the split points; each partition is one range).
 3. Count rows per range; only these ``buckets`` totals reach the driver.
 4. For each wanted rank, find its range, then take running sums inside
    that range only (a window partitioned by range) to find the exact value.
@@ -49,23 +49,12 @@ def exact_order_statistics(df: DataFrame, columns: Sequence[str],
     """
     spark = df.sparkSession
     freq = (numeric_values(df, columns)
-            .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
+    bucketed = (freq.repartitionByRange(buckets, "column_name", "v")
+                .withColumn("b", F.spark_partition_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        cut_probs = [i / buckets for i in range(1, buckets)]
-        split_rows = (freq.groupBy("column_name")
-                      .agg(F.percentile_approx("v", cut_probs, 4 * buckets).alias("s"))
-                      .collect())
-        splits = {r["column_name"]: sorted(set(r["s"] or [])) for r in split_rows}
-        bucket = F.lit(0)
-        for name, cuts in splits.items():
-            if cuts:
-                bucket = F.when(F.col("column_name") == name,
-                                F.size(F.filter(F.array(*[F.lit(x) for x in cuts]),
-                                                lambda s: s <= F.col("v")))).otherwise(bucket)
-        bucketed = freq.withColumn("b", bucket)
-        totals = (bucketed.groupBy("column_name", "b").agg(F.sum("c").alias("t"))
-                  .collect())
+        totals = bucketed.groupBy("column_name", "b").agg(F.sum("c").alias("t")).collect()
         per_col: dict[str, list[tuple[int, int]]] = {c: [] for c in columns}
         for r in totals:
             per_col[r["column_name"]].append((r["b"], r["t"]))
@@ -114,7 +103,7 @@ def exact_order_statistics(df: DataFrame, columns: Sequence[str],
                 result[c]["q"].setdefault(p, None)
         return result
     finally:
-        freq.unpersist()
+        bucketed.unpersist()
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
