@@ -38,7 +38,7 @@ def _export_csv(spark: SparkSession, result: DataFrame, label: str) -> DataFrame
     """Write a small result as a CSV folder without header, then read it back typed."""
     path = fresh_dir(spark, label)
     write_csv(result, path, header=False, mode="error")
-    return spark.read.schema(result.schema).option("escape", '"').csv(path)
+    return spark.read.schema(result.schema).option("escape", '"').option("nullValue", "\u0000").csv(path)
 
 
 # --- loading -------------------------------------------------------------

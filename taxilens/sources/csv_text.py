@@ -20,10 +20,16 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 
 
 def read_csv_with_header(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
-    """CSV whose first line names the columns; every column stays text."""
+    """CSV whose first line names the columns; every column stays text.
+
+    An empty unquoted field is null and a quoted empty field ("") is empty
+    text, so both survive a write and read round trip. (The null marker is
+    set to a NUL character, which never occurs in text fields, so that Spark
+    does not also turn quoted empty fields into null.)
+    """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", False).csv(path))
+            .option("nullValue", "\u0000").option("multiLine", False).csv(path))
 
 
 def _header_names(header_line: str, sep: str) -> list[str]:
