@@ -29,7 +29,8 @@ def read_csv_with_header(spark: SparkSession, path: str | list[str], sep: str =
     """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("nullValue", "\u0000").option("multiLine", False).csv(path))
+            .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("multiLine", False).csv(path))
 
 
 def _header_names(header_line: str, sep: str) -> list[str]:

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error") -> None:
-    """Write a CSV folder; by default without a header and failing if it exists."""
+    """Write a CSV folder; by default without a header and failing if it exists.
+
+    Text is written as it is: Spark's CSV writer would otherwise strip outer
+    spaces from every field.
+    """
     (df.write.mode(mode).option("header", header).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

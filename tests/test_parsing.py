@@ -103,7 +103,8 @@ def test_csv_after_preamble_over_files_and_splits(spark, scratch):
 
 def test_csv_with_header_keeps_text(spark, scratch):
     path = f"{scratch}/vendors"
-    src = spark.createDataFrame([("V1", 'Polaris "Classic"', "Unit 4, Annex 1", "07105"), ("V2", None, "", "00010")],
+    src = spark.createDataFrame([("V1", 'Polaris "Classic"', "Unit 4, Annex 1", "07105"), ("V2", None, "", "00010"),
+                                ("V3", "  Nørre Métrica ApS  ", " x ", "8000")],
                                 "vendor_id string, name string, address string, zip string")
     write_csv(src, path, header=True)
     back = read_csv_with_header(spark, path)
