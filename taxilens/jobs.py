@@ -81,6 +81,10 @@ def monthly_trips_by_payment_class(spark: SparkSession, folder: str) -> DataFram
     return analyses.monthly_trips_by_payment_class(_trips(spark, folder), _payment(spark, folder))
 
 
+def tip_rate_by_payment_class(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.tip_rate_by_payment_class(_trips(spark, folder), _payment(spark, folder))
+
+
 def daily_tipped_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.daily_tipped_trips(_trips(spark, folder))
 

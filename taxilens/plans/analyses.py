@@ -73,6 +73,21 @@ def month_labels(month):
             F.date_format(month, "MM").alias("m_idx")]
 
 
+def tip_rate_by_payment_class(trips: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per payment class: trips, tipped trips, tipped share and mean tip as a percent of fare.
+
+    The mean tip percentage covers trips with a positive fare and a known tip.
+    """
+    cls = payment_class_trips(trips.select("payment_type", "tip_amount", "fare_amount"), payment)
+    pct = F.when((F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull(),
+                 F.lit(100.0) * F.col("tip_amount") / F.col("fare_amount"))
+    return (cls.groupBy("payment_lookup")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count(F.when(F.col("tip_amount") > 0, True)).alias("tipped"),
+                 F.avg(pct).alias("mean_tip_pct"))
+            .select("payment_lookup", "trips", "tipped", (F.col("tipped") / F.col("trips")).alias("tipped_share"),
+                    "mean_tip_pct"))
+
+
 def payment_class_trips(trips: DataFrame, payment: DataFrame, label: str | None = None) -> DataFrame:
     """Trips inner-joined to the payment lookup on the exact raw code.
 
@@ -245,6 +260,13 @@ SELECT p.payment_lookup, strftime(t.dropoff_datetime, '%Y-%m') AS my_idx,
 FROM trips t JOIN payment p ON t.payment_type = p.payment_type
 GROUP BY 1, 2"""
 
+TIP_RATE_BY_PAYMENT_CLASS_SQL = f"""WITH {TRIPS_CTE}, {PAYMENT_CTE}
+SELECT p.payment_lookup, count(*) AS trips, count(*) FILTER (WHERE t.tip_amount > 0) AS tipped,
+       count(*) FILTER (WHERE t.tip_amount > 0) / count(*) AS tipped_share,
+       avg(CASE WHEN t.fare_amount > 0 AND t.tip_amount IS NOT NULL THEN 100.0 * t.tip_amount / t.fare_amount END)
+         AS mean_tip_pct
+FROM trips t JOIN payment p ON t.payment_type = p.payment_type GROUP BY 1"""
+
 DAILY_TIPPED_TRIPS_SQL = f"""WITH {TRIPS_CTE},
 bounds AS (
   SELECT date_trunc('month', max(dropoff_datetime)) - INTERVAL 2 MONTH AS lo,

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,28 +41,42 @@ def tip_features(trips: DataFrame, payment: DataFrame) -> DataFrame:
 
 
 def tip_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    """Index and one-hot the categories, impute missing numbers, fit a logistic model.
+
+    One indexer handles all categorical columns in a single pass; the
+    logistic model standardises features internally.
+    """
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=list(NUMERIC), outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
-    nums = VectorAssembler(inputCols=[f"{c}_f" for c in NUMERIC], outputCol="nums")
-    scaler = StandardScaler(inputCol="nums", outputCol="nums_s")
-    features = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["nums_s"], outputCol="features")
+    features = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC],
+                               outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, imputer, nums, scaler, features, model])
+    return Pipeline(stages=[indexer, encoder, imputer, features, model])
 
 
 def tip_given_classifier(trips: DataFrame, payment: DataFrame, test_year: int = 2012) -> DataFrame:
     """Train on years before ``test_year``, score that year: (test_rows, positives, auc)."""
     rows = tip_features(trips, payment)
-    train = rows.where(F.col("year") < test_year)
-    test = rows.where(F.col("year") == test_year)
-    fitted = tip_pipeline().fit(train)
-    scored = fitted.transform(test)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(scored)
-    counts = test.agg(F.count(F.lit(1)).alias("test_rows"),
-                      F.sum("label").cast("bigint").alias("positives")).first()
+    # The model makes many passes over the cached rows; spread them over at
+    # least as many partitions as there are task slots.
+    slots = trips.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        rows = rows.repartition(slots)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = rows.where(F.col("year") < test_year)
+        test = rows.where(F.col("year") == test_year)
+        fitted = tip_pipeline().fit(train)
+        scored = fitted.transform(test)
+        auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                            metricName="areaUnderROC").evaluate(scored)
+        counts = test.agg(F.count(F.lit(1)).alias("test_rows"),
+                          F.sum("label").cast("bigint").alias("positives")).first()
+    finally:
+        rows.unpersist()
     return trips.sparkSession.createDataFrame(
         [(counts["test_rows"], counts["positives"] or 0, float(auc))],
         "test_rows bigint, positives bigint, auc double")

@@ -23,6 +23,7 @@ PAIRS = {
     "top_vendors_by_year": analyses.TOP_VENDORS_BY_YEAR_SQL,
     "monthly_cash_trips": analyses.MONTHLY_CASH_TRIPS_SQL,
     "monthly_trips_by_payment_class": analyses.MONTHLY_TRIPS_BY_PAYMENT_CLASS_SQL,
+    "tip_rate_by_payment_class": analyses.TIP_RATE_BY_PAYMENT_CLASS_SQL,
     "daily_tipped_trips": analyses.DAILY_TIPPED_TRIPS_SQL,
     "weekend_trip_duration": analyses.WEEKEND_TRIP_DURATION_SQL,
     "trip_duration_by_weekday": analyses.TRIP_DURATION_BY_WEEKDAY_SQL,
