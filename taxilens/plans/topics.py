@@ -7,6 +7,8 @@ identical, so deduplication keeps any one of them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,18 +83,23 @@ def to_topic_records(numbers: DataFrame, topic: str, column: str = "payload") ->
                           F.lit(topic).alias("topic"))
 
 
-def late_records(records: DataFrame, lateness_seconds: int = 600, block: int = 4096) -> DataFrame:
+def late_records(records: DataFrame, lateness_seconds: int = 600, block: int | None = None) -> DataFrame:
     """Records whose time is more than ``lateness_seconds`` behind the newest seen before them.
 
     "Seen before" follows delivery order within each topic partition (offset
     order), the only order a consumer observes. The running maximum is a
-    two-level scan: maxima of fixed offset blocks, a running maximum over
-    the (few) block maxima, then a running maximum inside each block, so no
-    window ever holds more than one block's records or one partition's
-    block summaries. Output: every distinct record with ``newest_before``,
-    ``lag_seconds`` and ``late``.
+    two-level scan: maxima of fixed offset blocks, a running maximum over the
+    block maxima, then a running maximum inside each block. With blocks of
+    about sqrt(n) offsets for the largest partition (n records), neither
+    window ever holds more than about sqrt(n) rows. Output: every distinct
+    record with ``newest_before``, ``lag_seconds`` and ``late``.
     """
-    recs = dedup_records(records).withColumn("blk", F.floor(F.col("offset") / F.lit(block)))
+    recs = dedup_records(records)
+    if block is None:
+        spans = recs.groupBy("topic", "partition").agg(
+            (F.max("offset") - F.min("offset") + 1).alias("span")).agg(F.max("span")).first()[0]
+        block = max(1024, math.isqrt(int(spans or 1)) + 1)
+    recs = recs.withColumn("blk", F.floor(F.col("offset") / F.lit(block)))
     blocks = recs.groupBy("topic", "partition", "blk").agg(F.max("timestamp").alias("bmax"))
     prior = Window.partitionBy("topic", "partition").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before_blk", F.max("bmax").over(prior)).drop("bmax")

@@ -124,3 +124,29 @@ def test_publish_encodes_decimal_text(spark, scratch):
 def test_batch_dedup_keeps_one_copy(spark):
     recs = _records(spark, [_rec(0, 5), _rec(0, 5), _rec(1, 5), _rec(1, 5, partition=1)])
     assert dedup_records(recs).count() == 3
+
+
+def test_late_records_match_brute_force(spark):
+    import numpy as np
+
+    from taxilens.plans.topics import late_records
+    rng = np.random.default_rng(2)
+    rows = []
+    for part in range(3):
+        t = dt.datetime(2024, 3, 4)
+        for off in range(0, 400, 1 + part):
+            t += dt.timedelta(seconds=int(rng.integers(1, 120)))
+            late = dt.timedelta(hours=2) if rng.random() < 0.05 else dt.timedelta(0)
+            rows.append((None, bytearray(b"1"), "int-feed", part, off, t - late, 0))
+    rows += rows[:7]  # redelivered copies
+    recs = _records(spark, rows)
+    got = {(r["partition"], r["offset"]): (r["late"], r["newest_before"])
+           for r in late_records(recs, lateness_seconds=600, block=16).collect()}
+    want = {}
+    for part in range(3):
+        seen = None
+        for _, _, _, p, off, ts, _ in sorted({(r[3], r[4]): r for r in rows if r[3] == part}.values(),
+                                             key=lambda r: r[4]):
+            want[(p, off)] = (seen is not None and (seen - ts).total_seconds() > 600, seen)
+            seen = ts if seen is None else max(seen, ts)
+    assert got == want
