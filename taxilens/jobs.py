@@ -20,7 +20,7 @@ from taxilens.streaming import topics as stream_topics
 from taxilens.streaming import trips as stream_trips
 from taxilens.streaming.upsert import read_upserted
 from taxilens.plans.trips import payment_lookup, type_trips, write_trip_table
-from taxilens.session import fresh_dir, use_utc
+from taxilens.session import fresh_dir, materialize, use_utc
 from taxilens.sources import tables
 from taxilens.sources.sinks import write_csv, write_table
 
@@ -104,15 +104,12 @@ def yearly_trip_locations(spark: SparkSession, folder: str) -> DataFrame:
 # --- the year's points and the map -----------------------------------------
 
 def _year_points(spark: SparkSession, folder: str, year: int = 2010) -> DataFrame:
-    """The year's distinct points, checkpointed once for the statistics that follow.
+    """The year's distinct points, stored once for the statistics that follow.
 
-    A reliable checkpoint writes the set to the shared checkpoint folder and
-    cuts the lineage, so the several passes over it neither repeat the scan
-    and deduplication nor depend on cached blocks of a lost executor.
+    The several passes over the set then neither repeat the scan and
+    deduplication nor depend on cached blocks of a lost executor.
     """
-    from taxilens.session import scratch_root
-    scratch_root(spark)
-    return analyses.yearly_trip_locations(_trips(spark, folder), year).checkpoint(eager=True)
+    return materialize(analyses.yearly_trip_locations(_trips(spark, folder), year), "year_points")
 
 
 def location_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +144,7 @@ def approx_location_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- cash months as charts --------------------------------------------------
 
 def _cash_months(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.monthly_cash_trips(_trips(spark, folder), _payment(spark, folder)).checkpoint(eager=True)
+    return materialize(analyses.monthly_cash_trips(_trips(spark, folder), _payment(spark, folder)), "cash_months")
 
 
 def cash_month_histogram(spark: SparkSession, folder: str) -> DataFrame:

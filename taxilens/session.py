@@ -83,3 +83,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_path(folder: str, name: str) -> str:
     """Where a named Parquet table lives inside a data folder."""
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, label: str):
+    """Write a derived table as Parquet under the scratch root and read it back.
+
+    This cuts the lineage (later passes read the stored table instead of
+    recomputing its scans and shuffles, and survive the loss of executors),
+    and the Parquet copy is columnar, so each later pass reads only the
+    columns it needs.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

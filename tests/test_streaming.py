@@ -150,3 +150,17 @@ def test_late_records_match_brute_force(spark):
             want[(p, off)] = (seen is not None and (seen - ts).total_seconds() > 600, seen)
             seen = ts if seen is None else max(seen, ts)
     assert got == want
+
+
+def test_late_trip_audit_flags_against_earlier_batches(spark, scratch):
+    src = f"{scratch}/trips"
+    stream = lambda: sources.read_trip_stream(spark, f"{src}/*")
+    _raw(spark, [{"vendor_id": "A", "dropoff_datetime": "2010-05-01T12:00:00Z"},
+                 {"vendor_id": "B", "dropoff_datetime": "2010-04-01T12:00:00Z"}]).coalesce(1).write.parquet(f"{src}/1")
+    trips.late_trip_audit(stream(), f"{scratch}/audit", f"{scratch}/cp", lateness_seconds=3600)
+    _raw(spark, [{"vendor_id": "C", "dropoff_datetime": "2010-05-01T11:30:00Z"},
+                 {"vendor_id": "D", "dropoff_datetime": "2010-04-30T12:00:00Z"},
+                 {"vendor_id": "E", "dropoff_datetime": None}]).coalesce(1).write.parquet(f"{src}/2")
+    trips.late_trip_audit(stream(), f"{scratch}/audit", f"{scratch}/cp", lateness_seconds=3600)
+    got = {r["vendor_id"]: r["late"] for r in spark.read.parquet(f"{scratch}/audit/trips").collect()}
+    assert got == {"A": False, "B": False, "C": False, "D": True, "E": False}
