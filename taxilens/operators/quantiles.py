@@ -41,13 +41,17 @@ def numeric_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def exact_order_statistics(df: DataFrame, columns: Sequence[str],
                            probs: Sequence[float],
-                           buckets: int = DEFAULT_BUCKETS) -> dict[str, dict]:
+                           buckets: int | None = None) -> dict[str, dict]:
     """Per column: its count n and the exact quantile at each probability.
 
     Returns ``{column: {"n": n, "q": {prob: value or None}}}``; only
-    bounded-size results are brought to the driver.
+    bounded-size results are brought to the driver. ``buckets`` defaults to
+    the session's shuffle partition count (at least 256), so each range
+    holds about as many distinct values as one shuffle partition would.
     """
     spark = df.sparkSession
+    if buckets is None:
+        buckets = max(DEFAULT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     freq = (numeric_values(df, columns)
             .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
     bucketed = (freq.repartitionByRange(buckets, "column_name", "v")
@@ -81,6 +85,7 @@ def exact_order_statistics(df: DataFrame, columns: Sequence[str],
                             break
         values: dict[tuple[str, int], float] = {}
         if wanted:
+            # At most two ranks per column and probability: a proven-small broadcast.
             targets = spark.createDataFrame(
                 wanted, "column_name string, b int, local_rank long, rank long")
             w = (Window.partitionBy("column_name", "b").orderBy("v")
@@ -108,7 +113,7 @@ def exact_order_statistics(df: DataFrame, columns: Sequence[str],
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
                     probs: Sequence[float] = (0.25, 0.5, 0.75),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact interpolated quantiles as rows (column_name, prob, value)."""
     stats = exact_order_statistics(df, columns, probs, buckets)
     rows = [(c, float(p), stats[c]["q"][p]) for c in columns for p in probs]
