@@ -129,3 +129,18 @@ def test_rolling_week_counts_missing_days_as_zero(spark):
     got = sorted(tuple(r) for r in series.rolling_week(daily).collect())
     assert got == [(dt.date(2020, 1, 1), 7, 1.0, 1), (dt.date(2020, 1, 3), 14, 3.0, 2),
                    (dt.date(2020, 1, 9), 7, 3.0, 2)]
+
+
+def test_sql_over_views_matches_jobs(spark, data_root):
+    from taxilens import jobs
+    from taxilens.plans.views import register_views
+    folder = f"{data_root}/sf0.001"
+    assert register_views(spark, folder) == ["trip", "vendor", "payment", "topic_records"]
+    mean = spark.sql("SELECT round(avg(trip_distance), 3) AS m FROM trip WHERE passenger_count <= 2").first()[0]
+    assert mean == jobs.mean_trip_distance(spark, folder).first()[0]
+    cash = spark.sql("""
+        SELECT date_format(t.dropoff_datetime, 'yyyy-MM') AS my_idx, count(t.dropoff_datetime) AS n
+        FROM trip t JOIN payment p ON t.payment_type = p.payment_type
+        WHERE p.payment_lookup = 'Cash' GROUP BY 1""").collect()
+    want = {r["my_idx"]: r["qty_trip"] for r in jobs.monthly_cash_trips(spark, folder).collect()}
+    assert {r["my_idx"]: r["n"] for r in cash} == want
