@@ -129,3 +129,25 @@ def test_size_audit(spark):
     a = _values(spark, [1.0, 2.0, 3.0])
     row = stats.size_audit(a, a.where(F.col("x") > 1)).first()
     assert tuple(row) == (3, 2, 1)
+
+
+def test_exact_quantiles_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    values = st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False),
+                                st.none(), st.just(float("nan"))), min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(values, st.integers(1, 5))
+    def check(vals, parts):
+        df = _values(spark, vals).repartition(parts)
+        clean = np.array([v for v in vals if v is not None and not math.isnan(v)])
+        got = {r["prob"]: r["value"] for r in exact_quantiles(df, ["x"], (0.0, 0.3, 0.5, 0.9, 1.0), buckets=4).collect()}
+        for p, v in got.items():
+            if len(clean) == 0:
+                assert v is None
+            else:
+                assert v == pytest.approx(float(np.quantile(clean, p)), rel=1e-12, abs=1e-9)
+
+    check()
