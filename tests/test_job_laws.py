@@ -87,7 +87,9 @@ def test_tip_classifier_law(spark, folder):
     assert 0 < row["positives"] < row["test_rows"]
 
 
-def test_hotspot_clusters_are_settled(spark, folder):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_hotspot_clusters_are_settled(spark, data_root, name):
+    folder = f"{data_root}/{name}"
     out = jobs.pickup_hotspot_clusters(spark, folder).collect()
     con = duck_over(folder)
     pts = np.array(con.sql("""SELECT pickup_latitude, pickup_longitude FROM taxi_trips
