@@ -26,8 +26,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-
 
 def numeric_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long form (column_name, v) of the non-null, non-NaN values of the columns."""
@@ -45,16 +43,17 @@ def exact_order_statistics(df: DataFrame, columns: Sequence[str],
     """Per column: its count n and the exact quantile at each probability.
 
     Returns ``{column: {"n": n, "q": {prob: value or None}}}``; only
-    bounded-size results are brought to the driver. ``buckets`` defaults to
-    the session's shuffle partition count (at least 256), so each range
-    holds about as many distinct values as one shuffle partition would.
+    bounded-size results are brought to the driver. Without ``buckets`` the
+    range partitioning uses the session's shuffle partition count, and
+    adaptive execution may merge neighbouring ranges of small data (merged
+    ranges are still contiguous, so they remain valid buckets).
     """
     spark = df.sparkSession
-    if buckets is None:
-        buckets = max(DEFAULT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     freq = (numeric_values(df, columns)
             .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
-    bucketed = (freq.repartitionByRange(buckets, "column_name", "v")
+    ranged = (freq.repartitionByRange("column_name", "v") if buckets is None
+              else freq.repartitionByRange(buckets, "column_name", "v"))
+    bucketed = (ranged
                 .withColumn("b", F.spark_partition_id())
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:

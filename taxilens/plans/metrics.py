@@ -85,3 +85,12 @@ SELECT column_name, count(v) AS n, round_even(avg(v), 3) AS mean, round_even(std
        round_even(quantile_cont(v, 0.5), 3) AS median, round_even(quantile_cont(v, 0.75), 3) AS q3,
        round_even(max(v), 3) AS max
 FROM cl GROUP BY column_name"""
+
+TRIP_DISTANCE_DENSITY_SQL = f"""WITH {_CLEAN},
+v AS (SELECT trip_distance AS v FROM kept),
+s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
+b AS (SELECT n, sd * pow(n, -0.2) AS h, lo, hi FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT i, (lo - 3 * h) + (i - 1) * ((hi + 3 * h) - (lo - 3 * h)) / 99 AS x, h, n
+      FROM b, range(1, 101) t(i))
+SELECT CAST(i AS INTEGER) AS i, x, sum(exp(-pow((x - v) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY i, x, h, n"""
