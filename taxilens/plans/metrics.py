@@ -94,3 +94,26 @@ g AS (SELECT i, (lo - 3 * h) + (i - 1) * ((hi + 3 * h) - (lo - 3 * h)) / 99 AS x
       FROM b, range(1, 101) t(i))
 SELECT CAST(i AS INTEGER) AS i, x, sum(exp(-pow((x - v) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY i, x, h, n"""
+
+TRIP_DISTANCE_HISTOGRAM_SQL = f"""WITH {_CLEAN},
+hv AS (SELECT trip_distance AS v FROM kept WHERE trip_distance IS NOT NULL AND NOT isnan(trip_distance)),
+s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.75) AS q3 FROM hv),
+hp AS (SELECT n, lo, hi,
+             CAST(greatest(1, CASE WHEN q3 - q1 = 0 THEN floor(sqrt(n))
+                  ELSE least(50, ceil((hi - lo) / (2 * (q3 - q1) * pow(n, -1 / 3)))) END) AS BIGINT) AS bins
+      FROM s WHERE n > 0),
+e AS (SELECT *, (hi - lo) / bins AS step FROM hp),
+r AS (SELECT v.v, e.*, least(CAST(floor((v.v - lo) / step) AS BIGINT) + 1, bins) AS raw FROM hv v, e WHERE hi > lo),
+fixed AS (SELECT CASE WHEN raw > 1 AND v < (CASE WHEN raw - 1 >= bins THEN hi ELSE lo + (raw - 1) * step END) THEN raw - 1
+                  WHEN raw < bins AND v >= (CASE WHEN raw >= bins THEN hi ELSE lo + raw * step END) THEN raw + 1
+                  ELSE raw END AS bin FROM r),
+c AS (SELECT bin, count(*) AS k FROM fixed GROUP BY bin),
+g AS (SELECT b AS bin, CASE WHEN b - 1 >= bins THEN hi ELSE lo + (b - 1) * step END AS blo,
+             CASE WHEN b >= bins THEN hi ELSE lo + b * step END AS bhi, n FROM e, range(1, e.bins + 1) t(b)
+      WHERE hi > lo)
+SELECT CAST(g.bin AS INTEGER) AS bin, blo AS lo, bhi AS hi, coalesce(c.k, 0) AS n,
+       coalesce(c.k, 0) / (g.n * (bhi - blo)) AS density
+FROM g LEFT JOIN c ON g.bin = c.bin
+UNION ALL
+SELECT 1, lo, hi, n, NULL FROM hp WHERE hi = lo"""
