@@ -9,7 +9,7 @@ way:
    shared by a third of the rows costs one entry per task).
 2. Range-partition the distinct values into ``buckets`` contiguous ranges
    (Spark samples the split points; each partition is one range).
-3. Count rows per range; only these ``buckets`` totals reach the driver.
+3. Count rows per range; only these ``buckets`` totals reach the Spark driver.
 4. For each wanted rank, find its range, then take running sums inside
    that range only (a window partitioned by range) to find the exact value.
 
@@ -43,7 +43,7 @@ def exact_order_statistics(df: DataFrame, columns: Sequence[str],
     """Per column: its count n and the exact quantile at each probability.
 
     Returns ``{column: {"n": n, "q": {prob: value or None}}}``; only
-    bounded-size results are brought to the driver. Without ``buckets`` the
+    bounded-size results are brought to the Spark driver. Without ``buckets`` the
     range partitioning uses the session's shuffle partition count, and
     adaptive execution may merge neighbouring ranges of small data (merged
     ranges are still contiguous, so they remain valid buckets).

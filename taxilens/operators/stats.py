@@ -1,7 +1,7 @@
 """Descriptive statistics, Tukey fences, histograms and density curves.
 
 Each statistic is computed by Spark over the whole input. Only one-row
-parameters (counts, extremes, quartiles, fences) reach the driver, where they
+parameters (counts, extremes, quartiles, fences) reach the Spark driver, where they
 become literals of the next plan: a literal fence or bin edge can be pushed
 into a columnar scan, which a joined one-row table cannot.
 """

@@ -47,7 +47,7 @@ def parse_lines_after_preamble(lines: DataFrame, skip: int = 1, sep: str = ",",
 
     Line ``skip + 1`` names the columns; every later line is one data row,
     even one equal to the junk or header line. Only the header line reaches
-    the driver.
+    the Spark driver.
     """
     header = lines.where(F.col(line_no) == skip + 1).select(text).first()
     if header is None:

@@ -53,6 +53,7 @@ def test_duration_truncates_each_end(spark):
 
 
 def test_payload_reasons(spark):
+    # Made-up payloads for the test, including deliberately invalid bytes.
     cases = [
         (b"42", 42, None), (b"999", 999, None), (b"1", 1, None),
         (None, None, "null_value"), (b"\xff\xfe", None, "not_utf8"), (b"", None, "not_integer"),
@@ -102,6 +103,7 @@ def test_csv_after_preamble_over_files_and_splits(spark, scratch):
 
 
 def test_csv_with_header_keeps_text(spark, scratch):
+    # Made-up vendor rows for the test.
     path = f"{scratch}/vendors"
     src = spark.createDataFrame([("V1", 'Polaris "Classic"', "Unit 4, Annex 1", "07105"), ("V2", None, "", "00010"),
                                 ("V3", "  Nørre Métrica ApS  ", " x ", "8000")],
