@@ -9,22 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from taxilens.functions.payload import payload_reason, payload_value
 from taxilens.plans.topics import RECORD_ID, to_topic_records
 from taxilens.schemas import TOPIC_RECORD_COLUMNS
+from taxilens.streaming.runner import run
 from taxilens.streaming.sources import use_rocksdb_state
 from taxilens.streaming.upsert import upsert_writer
 
 
-def drain(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
+def drain(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
+          trigger: dict | None = None) -> StreamingQuery:
     """Append every record whole to the sink until the available records are consumed.
 
     ``availableNow`` processes what is there at start and stops; the file
     sink's commit log together with the checkpoint makes a restart add exactly
     the records that arrived since, and a fresh checkpoint replays all.
     """
-    query = (stream.select(*TOPIC_RECORD_COLUMNS).writeStream.format(fmt)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start(sink))
-    query.awaitTermination()
-    return query
+    writer = (stream.select(*TOPIC_RECORD_COLUMNS).writeStream.format(fmt)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return run(writer, sink, trigger)
 
 
 def record_sink(stream: DataFrame, fmt: str = "console", **options) -> StreamingQuery:
@@ -36,19 +36,18 @@ def record_sink(stream: DataFrame, fmt: str = "console", **options) -> Streaming
 
 
 def publish(numbers: DataFrame, topic: str, *, transport: str = "file", servers: str | None = None,
-            sink: str | None = None, checkpoint: str, column: str = "payload") -> StreamingQuery:
+            sink: str | None = None, checkpoint: str, column: str = "payload",
+            trigger: dict | None = None) -> StreamingQuery:
     """Publish integers from a stream as unkeyed UTF-8 decimal text records."""
     records = to_topic_records(numbers, topic, column)
-    writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = records.writeStream.option("checkpointLocation", checkpoint)
     if transport == "kafka":
-        query = writer.format("kafka").option("kafka.bootstrap.servers", servers).start()
-    else:
-        query = writer.format("parquet").start(sink)
-    query.awaitTermination()
-    return query
+        return run(writer.format("kafka").option("kafka.bootstrap.servers", servers), trigger=trigger)
+    return run(writer.format("parquet"), sink, trigger)
 
 
-def minute_counts(stream: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
+def minute_counts(stream: DataFrame, result: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Count and sum of valid distinct payloads per topic and UTC minute, late records included.
 
     Redelivered copies are dropped by identity in a stateful deduplication
@@ -64,10 +63,8 @@ def minute_counts(stream: DataFrame, result: str, checkpoint: str) -> StreamingQ
               .agg(F.count(F.lit(1)).alias("n"), F.sum("payload").cast("bigint").alias("payload_sum"))
               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "n", "payload_sum"))
-    query = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert_writer(result)).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    return run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+               .foreachBatch(upsert_writer(result)), trigger=trigger)
 
 
 # --- DuckDB statements of the final results (used by the tests) ---

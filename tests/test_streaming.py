@@ -164,3 +164,18 @@ def test_late_trip_audit_flags_against_earlier_batches(spark, scratch):
     trips.late_trip_audit(stream(), f"{scratch}/audit", f"{scratch}/cp", lateness_seconds=3600)
     got = {r["vendor_id"]: r["late"] for r in spark.read.parquet(f"{scratch}/audit/trips").collect()}
     assert got == {"A": False, "B": False, "C": False, "D": True, "E": False}
+
+
+def test_continuous_trigger_returns_running_query(spark, scratch):
+    src = f"{scratch}/trips"
+    _raw(spark, [{"vendor_id": "A", "dropoff_datetime": "2010-01-01T00:00:00Z"}]).coalesce(1).write.parquet(f"{src}/1")
+    query = trips.ingest(sources.read_trip_stream(spark, f"{src}/*"), f"{scratch}/typed", f"{scratch}/cp",
+                         trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        _raw(spark, [{"vendor_id": "B", "dropoff_datetime": "junk"}]).coalesce(1).write.parquet(f"{src}/2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["vendor_id"] for r in spark.read.parquet(f"{scratch}/typed").collect()) == ["A", "B"]
