@@ -3,7 +3,8 @@
     python -m taxilens JOB DATA_FOLDER [--out PATH] [--format parquet|csv] [--show N]
 
 Without ``--out`` the first rows are shown; with it the result is written
-(the path must not exist). ``python -m taxilens --list`` names every job.
+(the path must not exist). For ``trip_report``, ``--out`` is the report's
+output root. ``python -m taxilens --list`` names every job.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.folder:
         parser.error("give a job name from --list and a data folder")
     spark = build_session(app_name=f"taxilens-{args.job}")
+    if args.job == "trip_report" and args.out:
+        from taxilens.plans.report import trip_report
+        from taxilens.sources import tables
+        trip_report(spark, tables.read_raw_trips(spark, args.folder), tables.read_vendor_table(spark, args.folder),
+                    tables.read_payment_lines(spark, args.folder), args.out).show(truncate=False)
+        return 0
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         writer = result.write.mode("error")
