@@ -5,6 +5,8 @@ Every calendar rule uses the drop-off time in UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from taxilens.functions.money import as_cents, exact_sum
 from taxilens.functions.timestamps import duration_seconds, month_start, year_range_filter
 from taxilens.operators.lookup import bounded_broadcast
 from taxilens.plans.oracle_sql import PAYMENT_CTE, TRIPS_CTE
+from taxilens.plans.trips import drop_off_years
+
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def mean_trip_distance(trips: DataFrame, max_passengers: int = 2) -> DataFrame:
@@ -157,6 +162,9 @@ def daily_tipped_trips(trips: DataFrame, months: int = 3, full_last_day: bool =
     if window is None:
         return trips.sparkSession.createDataFrame([], schema)
     start, end, inclusive = window
+    first_year = (_EPOCH + dt.timedelta(microseconds=start)).year
+    last_year = (_EPOCH + dt.timedelta(microseconds=end)).year
+    trips = drop_off_years(trips, first_year, last_year)
     ts = F.col("dropoff_datetime")
     lo = F.timestamp_micros(F.lit(start))
     hi = F.timestamp_micros(F.lit(end))
@@ -210,7 +218,7 @@ def yearly_trip_locations(trips: DataFrame, year: int = 2010) -> DataFrame:
         F.struct(F.col("dropoff_latitude").alias("latitude"), F.col("dropoff_longitude").alias("longitude")),
         F.struct(F.col("pickup_latitude").alias("latitude"), F.col("pickup_longitude").alias("longitude")),
     )
-    return (trips.where(year_range_filter("dropoff_datetime", year))
+    return (drop_off_years(trips, year, year).where(year_range_filter("dropoff_datetime", year))
             .select(F.inline(pts)).distinct())
 
 

@@ -25,9 +25,32 @@ def type_trips(raw: DataFrame) -> DataFrame:
     ])
 
 
-def write_trip_table(trips: DataFrame, path: str, mode: str = "error") -> None:
-    """Persist the typed trip table as Parquet for every later job to read."""
-    write_table(trips, path, mode)
+YEAR_PARTITION = "dropoff_year"
+
+
+def write_trip_table(trips: DataFrame, path: str, mode: str = "error", by_year: bool = False) -> None:
+    """Persist the typed trip table as Parquet for every later job to read.
+
+    With ``by_year`` the table is partitioned by UTC drop-off year (null
+    drop-offs in their own partition), so analyses of one year or of the
+    trailing months read only the folders they need.
+    """
+    if by_year:
+        trips = trips.withColumn(YEAR_PARTITION, F.year("dropoff_datetime"))
+        write_table(trips, path, mode, partition_by=[YEAR_PARTITION])
+    else:
+        write_table(trips, path, mode)
+
+
+def drop_off_years(trips: DataFrame, first: int, last: int) -> DataFrame:
+    """Keep drop-off years first..last through the year partitions, when the table has them.
+
+    The predicate is on the partition column, so Spark skips other years'
+    folders entirely; on an unpartitioned table this returns the input.
+    """
+    if YEAR_PARTITION in trips.columns:
+        return trips.where(F.col(YEAR_PARTITION).between(first, last))
+    return trips
 
 
 def payment_lookup(lines: DataFrame) -> DataFrame:

@@ -67,3 +67,18 @@ def test_no_python_udf_in_analyses(spark, data_root):
                    tables.read_raw_trips(spark, f"{data_root}/sf0.001"))):
         plan = plan_of(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_year_partitions_are_pruned(spark, data_root, scratch):
+    from taxilens.plans.trips import write_trip_table
+    trips, _, _ = _inputs(spark, data_root)
+    path = f"{scratch}/by_year"
+    write_trip_table(trips, path, by_year=True)
+    stored = spark.read.parquet(path)
+    plan = plan_of(analyses.yearly_trip_locations(stored))
+    assert "PartitionFilters: [isnotnull(dropoff_year" in plan and "(dropoff_year#" in plan
+    got = sorted(map(tuple, analyses.yearly_trip_locations(stored).collect()), key=str)
+    want = sorted(map(tuple, analyses.yearly_trip_locations(trips).collect()), key=str)
+    assert got == want
+    tips = [tuple(r) for r in analyses.daily_tipped_trips(stored).collect()]
+    assert tips == [tuple(r) for r in analyses.daily_tipped_trips(trips).collect()]
