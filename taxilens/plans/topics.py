@@ -157,3 +157,13 @@ FROM topic_records GROUP BY 1, 2"""
 TOPIC_PUBLISH_VALUES_SQL = f"""WITH {_DECODED}
 SELECT NULL::BLOB AS key, encode(CAST(payload AS VARCHAR)) AS value, 'int-feed-out' AS topic
 FROM decoded WHERE valid"""
+
+TOPIC_LATE_RECORDS_SQL = """WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+         make_timestamp(epoch_us("timestamp")) AS ts FROM topic_records),
+w AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM r)
+SELECT topic, "partition", "offset", ts AS "timestamp", newest_before,
+       (epoch_us(newest_before) - epoch_us(ts)) / 1000000 AS lag_seconds,
+       coalesce(epoch_us(newest_before) - epoch_us(ts) > 600000000, false) AS late
+FROM w"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from taxilens import jobs
-from taxilens.plans import analyses, locations, metrics, points, quality, series, topics, trips
+from taxilens.plans import analyses, locations, metrics, points, quality, report, series, topics, trips
 from taxilens.streaming import topics as stream_topics
 from taxilens.streaming import trips as stream_trips
 from tests.conftest import duck_over, normalise
@@ -68,6 +68,8 @@ PAIRS = {
     "topic_value_counts": topics.TOPIC_VALUE_COUNTS_SQL,
     "topic_value_summary": topics.TOPIC_VALUE_SUMMARY_SQL,
     "topic_partition_offsets": topics.TOPIC_PARTITION_OFFSETS_SQL,
+    "topic_late_records": topics.TOPIC_LATE_RECORDS_SQL,
+    "trip_report": report.TRIP_REPORT_SQL,
     "topic_publish_values": topics.TOPIC_PUBLISH_VALUES_SQL,
     "topic_drain": stream_topics.TOPIC_DRAIN_SQL,
     "topic_minute_counts": stream_topics.TOPIC_MINUTE_COUNTS_SQL,
