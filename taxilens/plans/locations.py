@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from taxilens.operators import spatial, stats
 from taxilens.operators.quantiles import approx_quantiles
