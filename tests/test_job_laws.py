@@ -121,3 +121,13 @@ def test_trip_report_writes_every_result_once(spark, folder, scratch):
     with pytest.raises(FileExistsError):
         trip_report(spark, tables.read_raw_trips(spark, folder), tables.read_vendor_table(spark, folder),
                     tables.read_payment_lines(spark, folder), root)
+
+
+def test_grid_and_histogram_counts_add_up(spark, folder):
+    cleaned = jobs.location_outlier_filter(spark, folder).count()
+    assert sum(r["n"] for r in jobs.location_density_grid(spark, folder).collect()) == cleaned
+    audit = jobs.location_cleaning_audit(spark, folder).first()
+    assert audit["rows_after"] == cleaned <= audit["rows_before"]
+    kept = jobs.trip_outlier_filter(spark, folder).count()
+    assert sum(r["n"] for r in jobs.trip_distance_histogram(spark, folder).collect()) == kept
+    assert jobs.trip_outlier_audit(spark, folder).first()["rows_after"] == kept
