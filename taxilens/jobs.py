@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxilens.operators import spatial
 from taxilens.operators.stats import size_audit
 from taxilens.plans import analyses, locations, metrics, points, quality, report, series, tips_model, topics
-from taxilens.plans.trips import payment_lookup, type_trips, write_trip_table
+from taxilens.plans.trips import YEAR_PARTITION, payment_lookup, type_trips, write_trip_table
 from taxilens.session import fresh_dir, materialize, use_utc
 from taxilens.sources import tables
 from taxilens.sources.sinks import write_csv, write_table
@@ -44,10 +44,14 @@ def _export_csv(spark: SparkSession, result: DataFrame, label: str) -> DataFrame
 # --- loading -------------------------------------------------------------
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed trip table from the raw feed, written once and read back."""
+    """Typed trip table from the raw feed, written once (by drop-off year) and read back.
+
+    The year partitions let later one-year or trailing-month analyses skip
+    the other years' folders; the returned table has the trip columns only.
+    """
     path = fresh_dir(spark, "trips")
-    write_trip_table(_trips(spark, folder), path)
-    return spark.read.parquet(path)
+    write_trip_table(_trips(spark, folder), path, by_year=True)
+    return spark.read.parquet(path).drop(YEAR_PARTITION)
 
 
 def load_vendor_lookup(spark: SparkSession, folder: str) -> DataFrame:
