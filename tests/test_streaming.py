@@ -179,3 +179,22 @@ def test_continuous_trigger_returns_running_query(spark, scratch):
     finally:
         query.stop()
     assert sorted(r["vendor_id"] for r in spark.read.parquet(f"{scratch}/typed").collect()) == ["A", "B"]
+
+
+def test_ingest_stopped_midway_resumes_exactly_once(spark, scratch):
+    src = f"{scratch}/trips"
+    batches = [[{"vendor_id": f"V{i}{j}", "dropoff_datetime": f"2010-01-0{i + 1}T00:00:0{j}Z"} for j in range(3)]
+               for i in range(3)]
+    for i, rows in enumerate(batches):
+        _raw(spark, rows).coalesce(1).write.parquet(f"{src}/{i}")
+    stream = lambda: sources.read_trip_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    query = trips.ingest(stream(), f"{scratch}/typed", f"{scratch}/cp", trigger={"processingTime": "1 second"})
+    try:
+        while not (query.lastProgress and query.lastProgress["numInputRows"] > 0):
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert 0 < spark.read.parquet(f"{scratch}/typed").count() <= 9
+    trips.ingest(stream(), f"{scratch}/typed", f"{scratch}/cp")
+    got = sorted(r["vendor_id"] for r in spark.read.parquet(f"{scratch}/typed").collect())
+    assert got == sorted(r["vendor_id"] for rows in batches for r in rows)
