@@ -16,7 +16,7 @@ from taxilens.operators import spatial
 from taxilens.operators.stats import size_audit
 from taxilens.plans import analyses, locations, metrics, points, quality, report, series, tips_model, topics
 from taxilens.plans.trips import YEAR_PARTITION, payment_lookup, type_trips, write_trip_table
-from taxilens.session import fresh_dir, materialize, use_utc
+from taxilens.session import fresh_dir, materialize, path_exists, use_utc
 from taxilens.sources import tables
 from taxilens.sources.sinks import write_csv, write_table
 from taxilens.streaming import sources as stream_sources
@@ -295,10 +295,12 @@ def trip_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     checked = quality.validation_reasons(_trips(spark, folder), tables.read_vendor_table(spark, folder),
                                          _payment(spark, folder))
-    root = fresh_dir(spark, "validated")
-    write_table(checked.where(checked.reason.isNull()), f"{root}/trips")
-    write_table(checked.where(checked.reason.isNotNull()), f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/trips").unionByName(spark.read.parquet(f"{root}/quarantine"))
+    clean, quarantine = quality.write_validated(checked, fresh_dir(spark, "validated"))
+    parts = [spark.read.schema(checked.schema).parquet(p) for p in (clean, quarantine) if path_exists(spark, p)]
+    result = spark.createDataFrame([], checked.schema)
+    for part in parts:
+        result = result.unionByName(part)
+    return result
 
 
 def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:

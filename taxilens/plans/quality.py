@@ -105,6 +105,18 @@ def validation_reasons(trips: DataFrame, vendors: DataFrame, payment: DataFrame)
     return flagged.select(*TRIP_COLUMNS, reason.alias("reason"))
 
 
+def write_validated(checked: DataFrame, root: str) -> tuple[str, str]:
+    """Write clean and rejected trips in one pass: (trip table path, quarantine table path).
+
+    The rows are written once, partitioned by outcome, so the checks run a
+    single time instead of once per table; each outcome's folder is a table
+    of its own (clean trips carry a null reason).
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(root)
+    return f"{root}/outcome=clean", f"{root}/outcome=quarantine"
+
+
 def trips_enriched(trips: DataFrame, vendors: DataFrame, payment: DataFrame) -> DataFrame:
     """Trips with vendor name and payment class, from distinct lookup rows; unknown codes kept."""
     names = bounded_broadcast(vendors.select("vendor_id", F.col("name").alias("vendor_name")).distinct())
