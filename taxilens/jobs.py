@@ -319,10 +319,18 @@ PUBLISH_TOPIC = "int-feed-out"
 
 
 def topic_decode_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every record; invalid ones also go, with their reason, to a quarantine table."""
+    """Decode every record, writing the decoded records once, partitioned by validity.
+
+    The ``valid=false`` folder is the quarantine table: every invalid record
+    with its reason.
+    """
     decoded = topics.decode_records(tables.read_topic_records(spark, folder))
-    write_table(decoded.where(~decoded.valid), fresh_dir(spark, "topic_quarantine"))
-    return decoded
+    root = fresh_dir(spark, "topic_decoded")
+    decoded.write.partitionBy("valid").parquet(root)
+    # One pass writes both outcomes; the valid=false folder is the quarantine table.
+    stored = spark.read.parquet(root)
+    return stored.select("topic", "partition", "offset", "payload", stored["valid"].cast("boolean").alias("valid"),
+                         "reason")
 
 
 def topic_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
