@@ -22,11 +22,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "taxilens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  max_partition_bytes: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution on.
 
     On a cluster, leave ``master`` unset and let spark-submit decide; size
-    ``shuffle_partitions`` to the data (about 128-256 MB per shuffle partition).
+    ``shuffle_partitions`` to the data (about 128-256 MB per shuffle
+    partition; adaptive execution merges small ones and splits skewed join
+    partitions) and ``max_partition_bytes`` (for example ``"256m"``) so that
+    scan tasks fit executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +43,8 @@ def build_session(app_name: str = "taxilens", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     return use_utc(builder.getOrCreate())
 
 
