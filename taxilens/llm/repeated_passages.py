@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxilens.llm.byte_batches import SpanHasher, text_slices
 from taxilens.llm.suffix_intervals import repeated_starts
@@ -165,10 +166,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             for value, ranges in zip(batch.column(1), batch.column(2), strict=True):
                 data = value.as_py().encode()
                 merged = _merged(ranges.as_py() or [])
-                edges = [0, *(x for r in merged for x in r.values()), len(data)]
                 sizes.append(len(data))
                 removed.append(merged)
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if merged else data)
+                kept.append(_without(data, merged))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "removed", "kept"])
 
@@ -186,8 +186,43 @@ def _merged(ranges: list[dict]) -> list[dict]:
     return out
 
 
+def _without(data: bytes, ranges: list[dict]) -> bytes:
+    edges = [0, *(x for r in ranges for x in (r["start"], r["end"])), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages takes from every document, and a digest of what it leaves."""
     cut = remove_repeats(spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text"))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
+    """Pipeline stage: repeated passages go from the texts, whole characters at a time.
+
+    Documents keep their columns; ``n_chars`` follows the text. A document that
+    loses all its words goes.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).where("doc is not null")
+    spans = repeated_spans(texts, length)
+    rows = documents.join(spans, documents["doc_id"] == spans["doc"], "left").drop("doc")
+    names = documents.columns
+    schema, place = T.StructType([*documents.schema.fields, T.StructField("_cut", T.BooleanType())]), names.index("text")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, cut, kept = batch.column(place).to_pylist(), [], []
+            for row, ranges in enumerate(batch.column(len(names))):
+                cut.append(ranges.is_valid)
+                if ranges.is_valid:
+                    texts[row] = _without(texts[row].encode(), _merged(ranges.as_py())).decode(errors="ignore")
+                kept.append(not cut[-1] or bool(texts[row].strip(" \t\n\v\f\r")))
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(cut)], names=schema.names).filter(pa.array(kept))
+
+    left = rows.mapInArrow(work, schema)
+    if "n_chars" in names:
+        left = left.withColumn("n_chars", F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars")).cast(schema["n_chars"].dataType))
+    return left.drop("_cut")

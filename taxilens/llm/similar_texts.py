@@ -11,12 +11,14 @@ is at least a threshold. The join never compares all texts:
    shingles in one part. A set that may link with a larger one of the next band
    takes the signatures of that band too.
 3. In practice about a third of the parts agree even at the threshold, so the
-   first ``PARTS`` parts suffice: the chance that a link shares none of them is
-   below one in ten million, and falls steeply with higher similarity. Small
-   sets use single shingles as parts, which misses nothing.
-4. Sets that share a signature are compared exactly, first with one center per
-   signature, then, among those still in different groups, with further ones,
-   until each pair that shares a signature is connected or has been compared.
+   first ``PARTS`` parts suffice: the chance that a link shares fewer than three of
+   them is below one in ten thousand, and falls steeply with higher similarity. Small
+   sets have fewer parts, and cut the domain in several ways to get as many.
+4. Sets that share a signature are compared exactly with one center per
+   signature, and, among those still in different groups, with further ones.
+5. Of the sets that are then still apart, those that share three signatures are
+   compared pair by pair. Sets that have no more in common than a widespread
+   passage hardly ever do.
 
 Hot groups of near-copies thus cost one comparison per member, not all pairs.
 """
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +38,8 @@ from taxilens.llm.components import connected_components
 from taxilens.session import materialize, table_path
 
 PARTS = 40
-SMALL_SET = 64
-CENTER_ROUNDS = 4
+CENTER_ROUNDS = 2
+SHARED_COUPLES = 3  # couples of signatures that two sets have in common if they share three signatures
 
 
 def shingle_sets(column: pa.Array, width: int, hasher: SpanHasher) -> Iterator[np.ndarray]:
@@ -68,25 +70,22 @@ def shingle_sets(column: pa.Array, width: int, hasher: SpanHasher) -> Iterator[n
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's parts; two sets of the threshold's similarity share one."""
-    size = len(shingles)
-    band = max(size // SMALL_SET, 0).bit_length()
+    """Hashes of a set's parts; two sets of the threshold's similarity share some."""
+    if not len(shingles):
+        return shingles
+    band = len(shingles).bit_length()  # sizes from 2 ** (band - 1) to 2 ** band - 1
+    bands = [band, band + 1] if len(shingles) * 100 >= percent << band else [band]
     out = []
-    bands = [band]
-    if size * 100 >= percent * (SMALL_SET << band):  # a set this much larger is in the next band
-        bands.append(band + 1)
     for b in bands:
-        if b == 0:
-            out.append(shingles)
-            continue
-        largest = (SMALL_SET << b) - 1
-        parts = 1 + 2 * largest * (100 - percent) // (100 + percent)
-        part = (shingles >> np.uint64(33)) % np.uint64(parts)
-        chosen = part < PARTS
-        sums = np.zeros(PARTS, np.uint64)
-        np.add.at(sums, part[chosen].astype(np.int64), mix(shingles[chosen]))
-        found = np.flatnonzero(sums)
-        out.append(mix(sums[found] + (found.astype(np.uint64) << np.uint64(8)) + np.uint64(b)))
+        parts = 1 + 2 * ((1 << b) - 1) * (100 - percent) // (100 + percent)
+        for cut in range(-(-PARTS // parts)):
+            drawn = mix(shingles + np.uint64(cut))
+            part = (drawn >> np.uint64(33)) % np.uint64(parts)
+            chosen = part < PARTS
+            sums = np.zeros(min(parts, PARTS), np.uint64)
+            np.add.at(sums, part[chosen].astype(np.int64), drawn[chosen])
+            found = np.flatnonzero(sums)
+            out.append(mix(sums[found] + (found.astype(np.uint64) << np.uint64(16)) + np.uint64(b << 8 | cut)))
     return np.concatenate(out)
 
 
@@ -133,12 +132,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     as one document and each get its row.
     """
     signed = materialize(text_signatures(documents, key, text, width, percent), "signatures")
-    members = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc").alias("first_doc"), F.first("n_shingles").alias("size"))
+    members = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc").alias("first_doc"))
 
-    rows = signed.select("class", F.explode("signatures").alias("signature"))
+    rows = signed.select("class", F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
     buckets = rows.groupBy("signature").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     shared = materialize(rows.join(buckets.select("signature"), "signature").distinct(), "shared-signatures")
-    wanted = shared.select("class").distinct().join(members, "class")
+    wanted = shared.select("class").distinct().join(members.select("class", "first_doc"), "class")
     texts = documents.select(F.col(key).cast("long").alias("first_doc"), F.col(text).alias("text")).join(wanted, "first_doc")
     sets = materialize(text_shingles(texts.dropDuplicates(["class"]), width), "shingle-sets")
 
@@ -157,21 +156,26 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     Each round picks a center in every signature's bucket and compares the
     bucket's other sets with it; rounds differ in their centers. Buckets whose sets are
-    all connected are done. What is still apart after these rounds is compared
-    pair by pair.
+    all connected are done. Sets that are still apart after these rounds are
+    compared pair by pair if they share three signatures.
     """
+    def alike(size: str, other: str) -> Column:
+        return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+
     links = None
     open_rows = shared.withColumn("root", F.col("class"))
     tested = None
     for turn in range(CENTER_ROUNDS + 1):
         if turn < CENTER_ROUNDS:
             rank = F.xxhash64("class", F.lit(turn))
-            centers = open_rows.groupBy("signature").agg(F.min_by(F.struct("class", "root"), rank).alias("center"))
-            pairs = open_rows.join(centers, "signature").where("root != center.root").select(
+            centers = open_rows.groupBy("signature").agg(F.min_by(F.struct("class", "root", "size"), rank).alias("center"))
+            pairs = open_rows.join(centers, "signature").where("root != center.root").where(alike("size", "center.size")).select(
                 F.least("class", "center.class").alias("a"), F.greatest("class", "center.class").alias("b"))
         else:
-            other = open_rows.select("signature", F.col("class").alias("b"), F.col("root").alias("other_root"))
-            pairs = open_rows.withColumnRenamed("class", "a").join(other, "signature").where("a < b and root != other_root").select("a", "b")
+            twice = shared_twice(open_rows)
+            other = twice.select("both", F.col("class").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
+            pairs = twice.withColumnRenamed("class", "a").join(other, "both").where("a < b and root != other_root").where(alike("size", "other_size"))
+            pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED_COUPLES).select("a", "b")
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -182,7 +186,7 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
         if turn == CENTER_ROUNDS:
             break
         roots = connected_components(links)
-        open_rows = shared.join(roots, shared["class"] == roots["node"], "left").select("signature", "class", F.coalesce("root", "class").alias("root"))
+        open_rows = shared.join(roots, shared["class"] == roots["node"], "left").select("signature", "class", "size", F.coalesce("root", "class").alias("root"))
         apart = open_rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
         open_rows = materialize(open_rows.join(apart, "signature"), "open-signatures")
         if open_rows.isEmpty():
@@ -190,6 +194,15 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return links
 
 
+def shared_twice(rows: DataFrame) -> DataFrame:
+    """For each two signatures of a class their common hash ``both``, where it occurs in several groups."""
+    lists = rows.groupBy("class", "root", "size").agg(F.sort_array(F.collect_set("signature")).alias("own"))
+    couples = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")
+    couples = lists.select("class", "root", "size", F.explode(couples).alias("both"))
+    apart = couples.groupBy("both").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return materialize(couples.join(apart.select("both"), "both"), "shared-twice")
+
+
 def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add ``linked`` to pairs of classes: whether the sets reach the threshold, exactly."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("a_set"))
