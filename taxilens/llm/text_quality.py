@@ -12,7 +12,11 @@ follow, and each has a limit per language, a high quantile of the held-out docum
 
 - ``perplexity`` of the whole text, per byte. Tables, shouting and symbol noise score high.
 - ``odd_words``, the highest mean surprise of a word, in bits per byte. Ordinary text with a few
-  words that trusted text never has, such as insults, scores high.
+  words that are spelled unlike trusted text scores high.
+
+Insults can be spelled like any other word. So a third measure counts ``marked_words``: words
+that toxic documents have much more often than trusted ones, learned from a bounded
+sample of labelled documents.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm.byte_batches import mix, text_slices, word_bounds
+from taxilens.llm.byte_batches import SpanHasher, lower_ascii, mix, text_slices, word_bounds
 from taxilens.session import materialize, table_path
 
 ORDER = 5
@@ -32,6 +36,9 @@ TABLE_BITS = 21
 QUANTILE = 0.99
 ODD_WORD_BYTES = 4
 UNSEEN = 1 / 256
+SAMPLED_TEXTS = 20_000  # labelled documents of each kind that marked words are learned from
+MARK_TEXTS, MARK_RATIO = 3, 10  # a marked word is in so many toxic texts, and so many times as common there
+MEASURES = ("perplexity", "odd_words", "marked_words")
 
 
 def packed_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
@@ -44,18 +51,45 @@ def packed_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarra
     return out
 
 
-def count_grams(texts: DataFrame, order: int) -> DataFrame:
-    """How often each n-gram occurs in the column ``text``, counted in each task before the shuffle."""
+def text_words(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, ...]:
+    """Starts and ends of words, words by text, and the words' hashes with A-Z in lower case."""
+    starts, ends, counts = word_bounds(data, offsets)
+    return starts, ends, counts, hasher.spans(hasher.prefix(lower_ascii(data)), starts, ends)
+
+
+def count_labelled(texts: DataFrame, order: int) -> DataFrame:
+    """Counts of ``kind`` and ``gram``, added up in each task before the shuffle.
+
+    ``texts`` has ``text``, ``toxic`` and ``sampled``. Kind 0 is how often each n-gram occurs
+    in trusted texts, kinds 1 and 2 are how many of the sampled trusted and toxic texts hold each word.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
         for batch in batches:
-            grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                more, times = np.unique(packed_grams(data, offsets, order), return_counts=True)
-                grams, place = np.unique(np.concatenate([grams, more]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, times]), len(grams)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
-
-    return texts.select("text").mapInArrow(work, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            toxic, sampled = (batch.column(k).to_numpy(zero_copy_only=False).astype(bool) for k in (1, 2))
+            found: list[list[np.ndarray]] = [[], [], []]
+            for first, end, data, offsets in text_slices(batch.column(0)):
+                trusted = np.repeat(~toxic[first:end], np.diff(offsets))
+                found[0].append(packed_grams(data, offsets, order)[trusted])
+                *_, counts, words = text_words(data, offsets, hasher)
+                row = np.repeat(np.arange(first, end), counts)
+                for kind, chosen in ((1, sampled & ~toxic), (2, sampled & toxic)):
+                    own = chosen[row]
+                    found[kind].append(np.unique(np.stack([row[own].astype(np.uint64), words[own]]), axis=1)[1])
+            for kind, grams in enumerate(found):
+                grams, counts = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), kind, np.int32)), pa.array(grams.view(np.int64)), pa.array(counts)],
+                                                 names=["kind", "gram", "n"])
+
+    return texts.select("text", "toxic", "sampled").mapInArrow(work, "kind int, gram long, n long").groupBy("kind", "gram").agg(F.sum("n").alias("n"))
+
+
+def marked_words(counts: DataFrame, trusted: int, toxic: int) -> np.ndarray:
+    """Hashes of the words that mark toxic texts, from how many texts of each kind were sampled."""
+    words = counts.where("kind > 0").groupBy("gram").agg(F.sum(F.when(F.col("kind") == 1, F.col("n")).otherwise(0)).alias("good"),
+                                                         F.sum(F.when(F.col("kind") == 2, F.col("n")).otherwise(0)).alias("bad"))
+    common = F.col("bad") / F.lit(max(toxic, 1)) >= MARK_RATIO * (F.col("good") + 1) / F.lit(max(trusted, 1))
+    return np.sort(words.where((F.col("bad") >= MARK_TEXTS) & common).select("gram").toArrow().column("gram").to_numpy().view(np.uint64))
 
 
 def model_rows(counts: DataFrame, order: int) -> DataFrame:
@@ -128,16 +162,22 @@ def surprise(data: np.ndarray, offsets: np.ndarray, tables: dict[tuple[str, int]
     return -np.log2(np.maximum(chance, 1e-9))
 
 
-def score_texts(documents: DataFrame, tables: dict[tuple[str, int], np.ndarray], key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``perplexity`` and ``odd_words``; both null without a word."""
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
+def score_texts(documents: DataFrame, tables: dict[tuple[str, int], np.ndarray], marked: np.ndarray, key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
+    """Per document: ``doc_id``, ``lang`` and the three measures, null without a word."""
+    shared = documents.sparkSession.sparkContext.broadcast((tables, marked))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, (tables, marked) = SpanHasher(), shared.value
+        maybe = np.zeros(1 << 22, bool)  # most words are told apart by their first bits
+        maybe[(marked >> np.uint64(42)).astype(np.int64)] = True
         for batch in batches:
-            whole, odd = [], []
+            whole, odd, marks = [], [], []
             for _, _, data, offsets in text_slices(batch.column(2)):
-                bits = np.concatenate([[0.0], np.cumsum(surprise(data, offsets, shared.value, order), dtype=np.float64)])
-                starts, ends, counts = word_bounds(data, offsets)
+                bits = np.concatenate([[0.0], np.cumsum(surprise(data, offsets, tables, order), dtype=np.float64)])
+                starts, ends, counts, words = text_words(data, offsets, hasher)
+                hits = np.flatnonzero(maybe[(words >> np.uint64(42)).astype(np.int64)])
+                hits = hits[np.isin(words[hits], marked)]
+                row = np.searchsorted(np.cumsum(counts), hits, side="right")
                 mean = np.where(ends - starts >= ODD_WORD_BYTES, (bits[ends] - bits[starts]) / (ends - starts), 0)
                 some = counts > 0
                 highest = np.full(len(counts), np.nan)
@@ -146,33 +186,42 @@ def score_texts(documents: DataFrame, tables: dict[tuple[str, int], np.ndarray],
                 per_byte = (bits[offsets[1:]] - bits[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
                 whole.append(np.where(some, 2 ** per_byte, np.nan))
                 odd.append(highest)
-            flat = [pa.array(np.concatenate([*x, np.zeros(0)]), from_pandas=True) for x in (whole, odd)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *flat], names=["doc_id", "lang", "perplexity", "odd_words"])
+                marks.append(np.where(some, np.bincount(row, minlength=len(counts)), np.nan))
+            flat = [pa.array(np.concatenate([*x, np.zeros(0)]), from_pandas=True) for x in (whole, odd, marks)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *flat], names=["doc_id", "lang", *MEASURES])
 
     rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(group).cast("string").alias("lang"), F.col(text).alias("text"))
-    return rows.mapInArrow(work, "doc_id long, lang string, perplexity double, odd_words double")
+    return rows.mapInArrow(work, "doc_id long, lang string, " + ", ".join(f"{x} double" for x in MEASURES))
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, order: int = ORDER) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang``, ``perplexity``, ``odd_words`` and ``kept``.
+    """One row per document: ``doc_id``, ``lang``, the three measures and ``kept``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1). A document is kept if
-    neither measure is above its language's limit. Languages without held-out documents,
+    no measure is above its language's limit. Languages without held-out documents,
     null among them, take the limit over all languages. Documents without words
     are rejected. Without any trusted text nothing can be judged, and all others are kept.
     """
-    trusted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    labelled = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"), F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False)).alias("trusted"))
+    labelled = labelled.where("toxic or trusted").dropDuplicates(["doc_id"])
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    texts = documents.select("doc_id", "text").where("text is not null").join(trusted.where(~held_out), "doc_id", "left_semi")
-    counts = materialize(count_grams(texts, order), "gram-counts")
-    scores = materialize(score_texts(documents, model_tables(materialize(model_rows(counts, order), "model"), order), order=order), "text-scores")
-    limits = [F.percentile_approx(c, quantile, 10_000).alias(f"most_{c}") for c in ("perplexity", "odd_words")]
-    sound = scores.join(trusted.where(held_out), "doc_id", "left_semi")
-    by_language = sound.groupBy("lang").agg(*limits)
-    overall = sound.agg(*[x.alias(f"any_{k}") for k, x in zip(("perplexity", "odd_words"), limits, strict=True)])
+    sizes = {r["toxic"]: r["count"] for r in labelled.where(~held_out).groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic"), min(1.0, SAMPLED_TEXTS / sizes.get(True, 1))).otherwise(min(1.0, SAMPLED_TEXTS / sizes.get(False, 1)))
+    training = labelled.where(~held_out).withColumn("sampled", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+    texts = documents.select("doc_id", "text").where("text is not null").join(training, "doc_id")
+    counts = materialize(count_labelled(texts, order), "label-counts")
+    marked = marked_words(counts, min(sizes.get(False, 0), SAMPLED_TEXTS), min(sizes.get(True, 0), SAMPLED_TEXTS))
+    model = materialize(model_rows(counts.where("kind = 0").select("gram", "n"), order), "model")
+    scores = materialize(score_texts(documents, model_tables(model, order), marked, order=order), "text-scores")
+
+    sound = scores.join(labelled.where("trusted").where(held_out), "doc_id", "left_semi")
+    by_language = sound.groupBy("lang").agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"most_{c}") for c in MEASURES])
+    overall = sound.agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"any_{c}") for c in MEASURES])
     judged = scores.join(by_language.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang"), "left").join(F.broadcast(overall))
-    within = [F.coalesce(F.col(c) <= F.coalesce(f"most_{c}", f"any_{c}"), F.lit(True)) for c in ("perplexity", "odd_words")]
-    return judged.select("doc_id", "lang", "perplexity", "odd_words", (F.col("perplexity").isNotNull() & within[0] & within[1]).alias("kept"))
+    kept = F.col("perplexity").isNotNull()
+    for c in MEASURES:
+        kept = kept & F.coalesce(F.col(c) <= F.coalesce(f"most_{c}", f"any_{c}"), F.lit(True))
+    return judged.select("doc_id", "lang", *MEASURES, kept.alias("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
