@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.session import materialize
+from taxilens.llm.storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,6 +39,6 @@ def _smallest(pairs: DataFrame) -> DataFrame:
 
 def _stored(pairs: DataFrame) -> tuple[DataFrame, tuple]:
     """The pairs written down, and a digest that tells whether they changed."""
-    pairs = materialize(pairs, "component-edges")
+    pairs = stored(pairs, "component-edges")
     digest = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return pairs, tuple(digest)

@@ -11,14 +11,15 @@ is at least a threshold. The join never compares all texts:
    shingles in one part. A set that may link with a larger one of the next band
    takes the signatures of that band too.
 3. In practice about a third of the parts agree even at the threshold, so the
-   first ``PARTS`` parts suffice: the chance that a link shares fewer than three of
-   them is below one in ten thousand, and falls steeply with higher similarity. Small
+   first ``PARTS`` parts suffice: linked sets share about fourteen of them at the
+   threshold, and the more, the higher their similarity. Small
    sets have fewer parts, and cut the domain in several ways to get as many.
 4. Sets that share a signature are compared exactly with one center per
    signature, and, among those still in different groups, with further ones.
-5. Of the sets that are then still apart, those that share three signatures are
+5. Of the sets that are then still apart, those that share several signatures are
    compared pair by pair. Sets that have no more in common than a widespread
-   passage hardly ever do.
+   passage hardly ever do. The chance to miss a link in this step is below one in a
+   thousand at the threshold itself, and soon vanishes above it.
 
 Hot groups of near-copies thus cost one comparison per member, not all pairs.
 """
@@ -35,11 +36,12 @@ from pyspark.sql import types as T
 
 from taxilens.llm.byte_batches import SpanHasher, lower_ascii, mix, text_slices, word_bounds
 from taxilens.llm.components import connected_components
-from taxilens.session import materialize, table_path
+from taxilens.llm.storage import stored
+from taxilens.session import table_path
 
 PARTS = 40
 CENTER_ROUNDS = 2
-SHARED_COUPLES = 3  # couples of signatures that two sets have in common if they share three signatures
+COUPLE_SAMPLE = 4  # one in so many couples of signatures is looked at
 
 
 def shingle_sets(column: pa.Array, width: int, hasher: SpanHasher) -> Iterator[np.ndarray]:
@@ -131,15 +133,15 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Keys are whole numbers that name documents; rows that repeat a key count
     as one document and each get its row.
     """
-    signed = materialize(text_signatures(documents, key, text, width, percent), "signatures")
+    signed = stored(text_signatures(documents, key, text, width, percent), "signatures")
     members = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc").alias("first_doc"))
 
-    rows = signed.select("class", F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
+    rows = signed.select("class", F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature")).repartition("signature")
     buckets = rows.groupBy("signature").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    shared = materialize(rows.join(buckets.select("signature"), "signature").distinct(), "shared-signatures")
+    shared = stored(rows.join(buckets.select("signature"), "signature").distinct(), "shared-signatures")
     wanted = shared.select("class").distinct().join(members.select("class", "first_doc"), "class")
     texts = documents.select(F.col(key).cast("long").alias("first_doc"), F.col(text).alias("text")).join(wanted, "first_doc")
-    sets = materialize(text_shingles(texts.dropDuplicates(["class"]), width), "shingle-sets")
+    sets = stored(text_shingles(texts.dropDuplicates(["class"]), width), "shingle-sets")
 
     links = compare_within(shared, sets, percent)
     roots = connected_components(links)
@@ -157,7 +159,7 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     Each round picks a center in every signature's bucket and compares the
     bucket's other sets with it; rounds differ in their centers. Buckets whose sets are
     all connected are done. Sets that are still apart after these rounds are
-    compared pair by pair if they share three signatures.
+    compared pair by pair if they share several signatures.
     """
     def alike(size: str, other: str) -> Column:
         return 100 * F.least(size, other) >= percent * F.greatest(size, other)
@@ -175,11 +177,11 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
             twice = shared_twice(open_rows)
             other = twice.select("both", F.col("class").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
             pairs = twice.withColumnRenamed("class", "a").join(other, "both").where("a < b and root != other_root").where(alike("size", "other_size"))
-            pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED_COUPLES).select("a", "b")
+            pairs = pairs.groupBy("a", "b").count().where("count > 1").select("a", "b")
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = materialize(compare_sets(pairs, sets, percent), "compared")
+        compared = stored(compare_sets(pairs, sets, percent), "compared")
         tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
         new = compared.where("linked").select("a", "b")
         links = new if links is None else links.unionByName(new)
@@ -188,19 +190,22 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
         roots = connected_components(links)
         open_rows = shared.join(roots, shared["class"] == roots["node"], "left").select("signature", "class", "size", F.coalesce("root", "class").alias("root"))
         apart = open_rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-        open_rows = materialize(open_rows.join(apart, "signature"), "open-signatures")
+        open_rows = stored(open_rows.join(apart, "signature"), "open-signatures")
         if open_rows.isEmpty():
             break
     return links
 
 
 def shared_twice(rows: DataFrame) -> DataFrame:
-    """For each two signatures of a class their common hash ``both``, where it occurs in several groups."""
+    """For two signatures of a class their common hash ``both``, where it occurs in several groups.
+
+    A sample of these couples suffices: linked sets have dozens in common.
+    """
     lists = rows.groupBy("class", "root", "size").agg(F.sort_array(F.collect_set("signature")).alias("own"))
     couples = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")
-    couples = lists.select("class", "root", "size", F.explode(couples).alias("both"))
+    couples = lists.select("class", "root", "size", F.explode(F.filter(couples, lambda c: c % COUPLE_SAMPLE == 0)).alias("both")).repartition("both")
     apart = couples.groupBy("both").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return materialize(couples.join(apart.select("both"), "both"), "shared-twice")
+    return stored(couples.join(apart.select("both"), "both"), "shared-twice")
 
 
 def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

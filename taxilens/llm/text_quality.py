@@ -32,7 +32,7 @@ from taxilens.llm.byte_batches import SpanHasher, lower_ascii, mix, text_slices,
 from taxilens.session import materialize, table_path
 
 ORDER = 5
-TABLE_BITS = 21
+TABLE_BITS = 20
 QUANTILE = 0.99
 ODD_WORD_BYTES = 4
 UNSEEN = 1 / 256
@@ -124,13 +124,16 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 
 
 def slots(grams: np.ndarray, order: int) -> np.ndarray:
-    """Places of n-grams in the hashed tables."""
+    """Places of n-grams in their table: short ones each have their own, long ones are hashed."""
+    if 8 * order <= TABLE_BITS:
+        return grams.astype(np.int64)
     return (mix(grams + (np.uint64(order) << np.uint64(56))) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def model_tables(rows: DataFrame, order: int) -> dict[tuple[str, int], np.ndarray]:
-    """The model as arrays of ``2 ** TABLE_BITS`` values, filled piece by piece on the Spark driver."""
-    tables = {(kind, size): np.full(1 << TABLE_BITS, float(kind == "w"), np.float32) for kind in "pw" for size in range(1, order + 1)}
+    """The model as arrays of at most ``2 ** TABLE_BITS`` values, filled piece by piece on the Spark driver."""
+    tables = {(kind, size): np.full(1 << min(8 * (size - (kind == "w")), TABLE_BITS), float(kind == "w"), np.float32)
+              for kind in "pw" for size in range(1, order + 1)}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
