@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import spatial
+from taxilens.operators.running import with_arrival
 from taxilens.operators.stats import size_audit
 from taxilens.plans import analyses, locations, metrics, points, quality, report, series, tips_model, topics
+from taxilens.plans.views import register_views
 from taxilens.plans.trips import YEAR_PARTITION, payment_lookup, type_trips, write_trip_table
 from taxilens.session import fresh_dir, materialize, path_exists, use_utc
 from taxilens.sources import tables
@@ -229,6 +231,14 @@ def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return series.weekday_hour_profile(_trips(spark, folder))
 
 
+def payment_class_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    return series.payment_class_monthly_share(_trips(spark, folder), _payment(spark, folder))
+
+
+def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return series.trip_speed_by_hour(_trips(spark, folder))
+
+
 # --- points ------------------------------------------------------------------------
 
 def top_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,10 +361,11 @@ def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_late_records(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return topics.late_records(tables.read_topic_records(spark, folder))
+    return topics.late_records(with_arrival(tables.read_topic_records(spark, folder)))
 
 
-def _topic_stream(spark: SparkSession, folder: str, topic_list=TOPICS) -> DataFrame:
+def _topic_stream(spark: SparkSession, folder: str, topic_list: tuple[str, ...] | None) -> DataFrame:
+    """Records of the listed topics as a stream, or of all topics for None."""
     use_utc(spark)
     return stream_sources.read_topic_stream(spark, topic_list, transport="file", folder=folder,
                                             file_glob=f"{tables.TOPIC_RECORDS}.parquet")
@@ -363,7 +374,7 @@ def _topic_stream(spark: SparkSession, folder: str, topic_list=TOPICS) -> DataFr
 def topic_drain(spark: SparkSession, folder: str) -> DataFrame:
     """Drain both topics from the earliest offset into a record table and return it."""
     root = fresh_dir(spark, "topic_drain")
-    stream_topics.drain(_topic_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+    stream_topics.drain(_topic_stream(spark, folder, TOPICS), f"{root}/sink", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/sink")
 
 
@@ -379,8 +390,8 @@ def topic_publish_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "topic_minutes")
-    stream_topics.minute_counts(_topic_stream(spark, folder), f"{root}/result", f"{root}/checkpoint")
-    return read_upserted(spark, f"{root}/result", ["topic", "window_start"],
+    stream_topics.minute_counts(_topic_stream(spark, folder, None), f"{root}/result", f"{root}/checkpoint")
+    return read_upserted(spark, f"{root}/result",
                          "topic string, window_start timestamp, window_end timestamp, n bigint, payload_sum bigint")
 
 
@@ -408,28 +419,46 @@ def stream_monthly_cash_totals(spark: SparkSession, folder: str) -> DataFrame:
     stream_trips.monthly_cash_totals(_trip_stream(spark, folder), _payment(spark, folder),
                                      f"{root}/result", f"{root}/checkpoint")
     return stream_trips.shape_monthly_cash(
-        read_upserted(spark, f"{root}/result", ["m"], "m date, qty_trip bigint, cents decimal(30,2)"))
+        read_upserted(spark, f"{root}/result", "m date, qty_trip bigint, cents decimal(30,2)"))
 
 
 def stream_vendor_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "vendor_totals")
     stream_trips.vendor_revenue_totals(_trip_stream(spark, folder), f"{root}/result", f"{root}/checkpoint")
     return stream_trips.shape_vendor_revenue(
-        read_upserted(spark, f"{root}/result", ["vendor_id"], "vendor_id string, trips bigint, cents decimal(30,2)"))
+        read_upserted(spark, f"{root}/result", "vendor_id string, trips bigint, cents decimal(30,2)"))
 
 
 def stream_daily_tip_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "daily_tips")
     stream_trips.daily_tip_counts(_trip_stream(spark, folder), f"{root}/result", f"{root}/checkpoint")
-    return read_upserted(spark, f"{root}/result", ["day"], "day date, tips bigint")
+    return read_upserted(spark, f"{root}/result", "day date, tips bigint")
 
 
 def stream_late_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "late_trips")
-    stream_trips.late_trip_audit(_trip_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+    stream_trips.late_trip_audit(with_arrival(_trip_stream(spark, folder)), f"{root}/sink", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/sink/trips").drop("batch")
 
 
+def topic_record_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log every record of every topic as one readable line."""
+    root = fresh_dir(spark, "topic_log")
+    stream_topics.record_log(_topic_stream(spark, folder, None), f"{root}/log", f"{root}/checkpoint")
+    return spark.read.schema("line string").text(f"{root}/log")
+
+
+def sql_answer(spark: SparkSession, folder: str, query: str) -> DataFrame:
+    """Answer any SQL query over the loaded trips and lookups, named trip, vendor and payment."""
+    register_views(spark, folder)
+    return spark.sql(query)
+
+
+def trip_sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and passengers since 2012 by vendor name and payment class, asked in SQL."""
+    return sql_answer(spark, folder, analyses.TRIPS_BY_VENDOR_AND_CLASS)
+
+
 # --- model and report ----------------------------------------------------------------------
 
 def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Joins against lookup tables.
+"""Helpers for joins against lookup tables.
 
-Lookups are small today, but nothing guarantees it. A lookup is broadcast only
-after a count proves it holds at most ``max_rows`` rows; a larger one falls
-back to a shuffle join, where adaptive execution can still split skewed keys.
+Spark chooses how to join: it sends a lookup to all workers when its size in bytes is
+small, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -10,26 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The lookup with a broadcast hint when its row count is proven small."""
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
-
-
-def left_lookup(facts: DataFrame, lookup: DataFrame, key: str,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left outer equi-join: every fact row stays; repeated lookup keys multiply it."""
-    return facts.join(bounded_broadcast(lookup, max_rows), on=key, how="left")
-
-
-def inner_lookup(facts: DataFrame, lookup: DataFrame, key: str,
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner equi-join: facts whose key the lookup lacks drop out."""
-    return facts.join(bounded_broadcast(lookup, max_rows), on=key, how="inner")
-
 
 def known_keys(lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct non-null keys of a lookup, with a true flag column for outer joins."""

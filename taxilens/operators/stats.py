@@ -163,8 +163,8 @@ def kernel_density(df: DataFrame, column: str, points: int = 100) -> DataFrame:
 
     Bandwidth h = sample std * n^(-1/5); the grid runs from min - 3h to
     max + 3h, both ends included. Values are first counted per distinct value
-    (combined map-side), then every grid point's kernel sum is one column of a
-    single aggregation, so no grid-by-value pairs are ever materialised.
+    (combined map-side), then each distinct value adds to every grid point, which
+    combines map-side too.
     No rows when n < 2 or h = 0.
     """
     spark = df.sparkSession
@@ -180,14 +180,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 100) -> DataFrame:
     xs = [start + i * step for i in range(points)]
     xs[-1] = stop
     freq = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    v, c = F.col("v"), F.col("c")
-    sums = freq.agg(*[
-        F.sum(c * F.exp(-F.pow((F.lit(x) - v) / F.lit(h), 2) / 2)).alias(f"k{i}")
-        for i, x in enumerate(xs)
-    ])
-    norm = n * h * math.sqrt(2 * math.pi)
-    rows = F.array(*[
-        F.struct(F.lit(i + 1).alias("i"), F.lit(x).alias("x"), (F.col(f"k{i}") / F.lit(norm)).alias("density"))
-        for i, x in enumerate(xs)
-    ])
-    return sums.select(F.inline(rows))
+    grid = F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(x).alias("x")) for i, x in enumerate(xs)])
+    kernel = F.col("c") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.lit(h), 2) / 2)
+    return (freq.select("v", "c", F.inline(grid)).groupBy("i", "x")
+            .agg((F.sum(kernel) / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density")).orderBy("i"))

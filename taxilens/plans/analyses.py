@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.money import as_cents, exact_sum
 from taxilens.functions.timestamps import duration_seconds, month_start, year_range_filter
-from taxilens.operators.lookup import bounded_broadcast
 from taxilens.plans.oracle_sql import PAYMENT_CTE, TRIPS_CTE
 from taxilens.plans.trips import drop_off_years
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+# A question in SQL over the loaded tables.
+TRIPS_BY_VENDOR_AND_CLASS = """SELECT v.name, p.payment_lookup, COUNT(*) AS trips, SUM(t.passenger_count) AS passengers
+FROM trip t LEFT JOIN vendor v ON t.vendor_id = v.vendor_id LEFT JOIN payment p ON t.payment_type = p.payment_type
+WHERE t.dropoff_datetime >= TIMESTAMP '2012-01-01 00:00:00'
+GROUP BY v.name, p.payment_lookup"""
+
+
 def mean_trip_distance(trips: DataFrame, max_passengers: int = 2) -> DataFrame:
     """Mean distance of trips with at most ``max_passengers`` passengers, to 3 places.
 
@@ -35,7 +41,7 @@ def vendor_revenue(trips: DataFrame, vendors: DataFrame, extra_keys: tuple = ())
     The lookup joins before aggregating, so a repeated lookup row doubles its
     vendor's sum and an unknown vendor keeps a null name.
     """
-    names = bounded_broadcast(vendors.select("vendor_id", "name"))
+    names = vendors.select("vendor_id", "name")
     joined = trips.select(*extra_keys, "vendor_id", "total_amount").join(names, "vendor_id", "left")
     return (joined.groupBy(*extra_keys, "vendor_id", "name")
             .agg(F.sum(as_cents("total_amount")).alias("revenue")))
@@ -102,7 +108,7 @@ def payment_class_trips(trips: DataFrame, payment: DataFrame, label: str | None
     codes = payment.select("payment_type", "payment_lookup")
     if label is not None:
         codes = codes.where(F.col("payment_lookup") == F.lit(label))
-    return trips.join(bounded_broadcast(codes), "payment_type", "inner")
+    return trips.join(codes, "payment_type", "inner")
 
 
 def monthly_cash_trips(trips: DataFrame, payment: DataFrame, label: str = "Cash") -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.money import as_cents, exact_sum
 from taxilens.functions.timestamps import duration_seconds, parse_instant
-from taxilens.operators.lookup import bounded_broadcast, known_keys
+from taxilens.operators.lookup import known_keys
 from taxilens.plans.oracle_sql import PAYMENT_CTE, TRIPS_CTE, parse_sql
 from taxilens.schemas import MONEY_COLUMNS, TRIP_COLUMNS, TRIP_TEXT_COLUMNS
 
 
 def unknown_vendor_ids(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Vendor codes (null included) that no lookup row carries, with trips and revenue."""
-    known = bounded_broadcast(known_keys(vendors, "vendor_id", "known"))
+    known = known_keys(vendors, "vendor_id", "known")
     return (trips.select("vendor_id", "total_amount").join(known, "vendor_id", "left")
             .where(F.col("known").isNull())
             .groupBy("vendor_id").agg(F.count(F.lit(1)).alias("trips"),
@@ -23,7 +23,7 @@ def unknown_vendor_ids(trips: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def unmapped_payment_codes(trips: DataFrame, payment: DataFrame) -> DataFrame:
     """Raw payment codes (null included) the lookup does not map, with trip counts."""
-    known = bounded_broadcast(known_keys(payment, "payment_type", "known"))
+    known = known_keys(payment, "payment_type", "known")
     return (trips.select("payment_type").join(known, "payment_type", "left")
             .where(F.col("known").isNull())
             .groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips")))
@@ -94,8 +94,8 @@ def validation_reasons(trips: DataFrame, vendors: DataFrame, payment: DataFrame)
     Rules in order: no_pickup_time, no_dropoff_time, dropoff_before_pickup,
     unknown_vendor (exact code match), unmapped_payment (exact code match).
     """
-    vk = bounded_broadcast(known_keys(vendors, "vendor_id", "_vendor_known"))
-    pk = bounded_broadcast(known_keys(payment, "payment_type", "_payment_known"))
+    vk = known_keys(vendors, "vendor_id", "_vendor_known")
+    pk = known_keys(payment, "payment_type", "_payment_known")
     flagged = trips.join(vk, "vendor_id", "left").join(pk, "payment_type", "left")
     reason = (F.when(F.col("pickup_datetime").isNull(), F.lit("no_pickup_time"))
               .when(F.col("dropoff_datetime").isNull(), F.lit("no_dropoff_time"))
@@ -119,9 +119,8 @@ def write_validated(checked: DataFrame, root: str) -> tuple[str, str]:
 
 def trips_enriched(trips: DataFrame, vendors: DataFrame, payment: DataFrame) -> DataFrame:
     """Trips with vendor name and payment class, from distinct lookup rows; unknown codes kept."""
-    names = bounded_broadcast(vendors.select("vendor_id", F.col("name").alias("vendor_name")).distinct())
-    classes = bounded_broadcast(payment.select("payment_type", F.col("payment_lookup").alias("payment_class"))
-                                .distinct())
+    names = vendors.select("vendor_id", F.col("name").alias("vendor_name")).distinct()
+    classes = payment.select("payment_type", F.col("payment_lookup").alias("payment_class")).distinct()
     return (trips.join(names, "vendor_id", "left").join(classes, "payment_type", "left")
             .select("vendor_id", "vendor_name", "pickup_datetime", "dropoff_datetime", "passenger_count",
                     "trip_distance", "payment_type", "payment_class", "tip_amount", "total_amount"))

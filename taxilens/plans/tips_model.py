@@ -3,8 +3,9 @@
 Features: payment class (from the payment lookup, unmapped codes as their
 own class), raw vendor code, passenger count, distance, fare, and pickup
 hour and weekday. Tip and total amounts are never features. Training uses
-drop-off years before the test year; the test year's trips are scored and
-the area under the ROC curve is reported.
+drop-off years before the test year, of which a random sample of bounded size is
+enough; all of the test year's trips are scored and the area under the ROC curve is
+reported. Numbers enter on a logarithmic scale, so that junk values do not dominate.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark import StorageLevel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.operators.lookup import bounded_broadcast
+from taxilens.session import materialize
+
 
 CATEGORICAL = ("payment_class", "vendor_code", "pickup_hour", "pickup_weekday")
 NUMERIC = ("passenger_count", "trip_distance", "fare_amount")
@@ -25,11 +26,9 @@ NUMERIC = ("passenger_count", "trip_distance", "fare_amount")
 
 def tip_features(trips: DataFrame, payment: DataFrame) -> DataFrame:
     """Labelled feature rows of trips with a drop-off time and a tip amount."""
-    classes = bounded_broadcast(payment.groupBy("payment_type")
-                                .agg(F.min("payment_lookup").alias("payment_class")))
+    classes = payment.groupBy("payment_type").agg(F.min("payment_lookup").alias("payment_class"))
     base = (trips.where(F.col("dropoff_datetime").isNotNull() & F.col("tip_amount").isNotNull())
             .join(classes, "payment_type", "left"))
-    clip = F.lit(1e4)
     return base.select(
         F.year("dropoff_datetime").alias("year"),
         (F.col("tip_amount") > 0).cast("double").alias("label"),
@@ -37,7 +36,7 @@ def tip_features(trips: DataFrame, payment: DataFrame) -> DataFrame:
         F.coalesce(F.concat(F.lit("vendor:"), F.col("vendor_id")), F.lit("(null)")).alias("vendor_code"),
         F.coalesce(F.hour("pickup_datetime").cast("string"), F.lit("(none)")).alias("pickup_hour"),
         F.coalesce(F.dayofweek("pickup_datetime").cast("string"), F.lit("(none)")).alias("pickup_weekday"),
-        *[F.least(F.greatest(F.col(c).cast("double"), -clip), clip).alias(c) for c in NUMERIC])
+        *[(F.signum(c) * F.log1p(F.abs(c))).alias(c) for c in NUMERIC])
 
 
 def tip_pipeline() -> Pipeline:
@@ -57,26 +56,16 @@ def tip_pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, imputer, features, model])
 
 
-def tip_given_classifier(trips: DataFrame, payment: DataFrame, test_year: int = 2012) -> DataFrame:
-    """Train on years before ``test_year``, score that year: (test_rows, positives, auc)."""
+def tip_given_classifier(trips: DataFrame, payment: DataFrame, test_year: int = 2012,
+                         fit_rows: int = 2_000_000) -> DataFrame:
+    """Fit on at most about ``fit_rows`` trips before ``test_year``, score that whole year: (test_rows, positives, auc)."""
     rows = tip_features(trips, payment)
-    # The model makes many passes over the cached rows; spread them over at
-    # least as many partitions as there are task slots.
-    slots = trips.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        rows = rows.repartition(slots)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = rows.where(F.col("year") < test_year)
-        test = rows.where(F.col("year") == test_year)
-        fitted = tip_pipeline().fit(train)
-        scored = fitted.transform(test)
-        auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                            metricName="areaUnderROC").evaluate(scored)
-        counts = test.agg(F.count(F.lit(1)).alias("test_rows"),
-                          F.sum("label").cast("bigint").alias("positives")).first()
-    finally:
-        rows.unpersist()
-    return trips.sparkSession.createDataFrame(
-        [(counts["test_rows"], counts["positives"] or 0, float(auc))],
-        "test_rows bigint, positives bigint, auc double")
+    earlier = rows.where(F.col("year") < test_year)
+    share = min(1.0, fit_rows / max(earlier.count(), 1))
+    train = materialize(earlier.sample(share, seed=3) if share < 1 else earlier, "tip-training")
+    scored = materialize(tip_pipeline().fit(train).transform(rows.where(F.col("year") == test_year))
+                         .select("label", "rawPrediction"), "tip-scores")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                        metricName="areaUnderROC", numBins=0).evaluate(scored)
+    return scored.agg(F.count(F.lit(1)).alias("test_rows"), F.coalesce(F.sum("label").cast("bigint"), F.lit(0)).alias("positives"),
+                      F.lit(float(auc)).alias("auc"))

@@ -7,12 +7,11 @@ identical, so deduplication keeps any one of them.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.payload import encode_payload, payload_reason, payload_value
+from taxilens.operators.running import FILE, ROW, newest_before
 from taxilens.schemas import TOPIC_RECORD_COLUMNS
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -83,30 +82,15 @@ def to_topic_records(numbers: DataFrame, topic: str, column: str = "payload") ->
                           F.lit(topic).alias("topic"))
 
 
-def late_records(records: DataFrame, lateness_seconds: int = 600, block: int | None = None) -> DataFrame:
-    """Records whose time is more than ``lateness_seconds`` behind the newest seen before them.
+def late_records(records: DataFrame, lateness_seconds: int = 600) -> DataFrame:
+    """Records more than ``lateness_seconds`` behind the newest one of their topic that was delivered before.
 
-    "Seen before" follows delivery order within each topic partition (offset
-    order), the only order a consumer observes. The running maximum is a
-    two-level scan: maxima of fixed offset blocks, a running maximum over the
-    block maxima, then a running maximum inside each block. With blocks of
-    about sqrt(n) offsets for the largest partition (n records), neither
-    window ever holds more than about sqrt(n) rows. Output: every distinct
-    record with ``newest_before``, ``lag_seconds`` and ``late``.
+    ``records`` carry their place in the stored topic (``with_arrival``), which is the
+    order of delivery over all partitions of a topic. Of redelivered copies the first
+    counts. Output: every distinct record with ``newest_before``, ``lag_seconds`` and ``late``.
     """
-    recs = dedup_records(records)
-    if block is None:
-        spans = recs.groupBy("topic", "partition").agg(
-            (F.max("offset") - F.min("offset") + 1).alias("span")).agg(F.max("span")).first()[0]
-        block = max(1024, math.isqrt(int(spans or 1)) + 1)
-    recs = recs.withColumn("blk", F.floor(F.col("offset") / F.lit(block)))
-    blocks = recs.groupBy("topic", "partition", "blk").agg(F.max("timestamp").alias("bmax"))
-    prior = Window.partitionBy("topic", "partition").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("before_blk", F.max("bmax").over(prior)).drop("bmax")
-    inner = Window.partitionBy("topic", "partition", "blk").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    seen = (recs.join(blocks, ["topic", "partition", "blk"], "left")
-            .withColumn("newest_before", F.greatest(F.max("timestamp").over(inner), F.col("before_blk"))))
+    first = records.groupBy(*RECORD_ID).agg(F.min(F.struct(FILE, ROW, "timestamp")).alias("_first")).select(*RECORD_ID, "_first.*")
+    seen = newest_before(first, "timestamp", ("topic",))
     lag = F.unix_micros("newest_before") - F.unix_micros("timestamp")
     return seen.select("topic", "partition", "offset", "timestamp", "newest_before",
                        (lag / F.lit(1_000_000)).alias("lag_seconds"),
@@ -158,10 +142,10 @@ TOPIC_PUBLISH_VALUES_SQL = f"""WITH {_DECODED}
 SELECT NULL::BLOB AS key, encode(CAST(payload AS VARCHAR)) AS value, 'int-feed-out' AS topic
 FROM decoded WHERE valid"""
 
-TOPIC_LATE_RECORDS_SQL = """WITH r AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
-         make_timestamp(epoch_us("timestamp")) AS ts FROM topic_records),
-w AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+TOPIC_LATE_RECORDS_SQL = """WITH n AS (SELECT *, row_number() OVER () AS place FROM topic_records),
+r AS (SELECT topic, "partition", "offset", min(place) AS place, make_timestamp(epoch_us(arg_min("timestamp", place))) AS ts
+      FROM n GROUP BY 1, 2, 3),
+w AS (SELECT *, max(ts) OVER (PARTITION BY topic ORDER BY place
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM r)
 SELECT topic, "partition", "offset", ts AS "timestamp", newest_before,
        (epoch_us(newest_before) - epoch_us(ts)) / 1000000 AS lag_seconds,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.timestamps import parse_instant
@@ -19,10 +19,12 @@ def type_trips(raw: DataFrame) -> DataFrame:
     every other column keeps its name and value. Rows are neither validated
     nor deduplicated.
     """
-    return raw.select(*[
-        parse_instant(F.col(c)).alias(c) if c in TRIP_TEXT_COLUMNS else F.col(c)
-        for c in TRIP_COLUMNS
-    ])
+    return raw.select(*typed_columns())
+
+
+def typed_columns() -> list[Column]:
+    """The columns of the typed trip table, made from those of a raw one."""
+    return [parse_instant(F.col(c)).alias(c) if c in TRIP_TEXT_COLUMNS else F.col(c) for c in TRIP_COLUMNS]
 
 
 YEAR_PARTITION = "dropoff_year"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from taxilens.plans.topics import RECORD_ID, to_topic_records
 from taxilens.schemas import TOPIC_RECORD_COLUMNS
 from taxilens.streaming.runner import run
 from taxilens.streaming.sources import use_rocksdb_state
-from taxilens.streaming.upsert import upsert_writer
+from taxilens.streaming.upsert import claim, upsert_writer
 
 
 def drain(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
@@ -27,12 +27,26 @@ def drain(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
     return run(writer, sink, trigger)
 
 
-def record_sink(stream: DataFrame, fmt: str = "console", **options) -> StreamingQuery:
-    """Emit every record with its metadata (console by default) in append mode."""
-    writer = stream.writeStream.format(fmt).outputMode("append")
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    return writer.start()
+def record_line() -> Column:
+    """A record with its metadata as one line of text; bytes print as in Python."""
+    def printed(name: str) -> Column:
+        code = F.transform(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))), lambda k: F.hex(F.substring(name, k, F.lit(1))))
+        named = {"": "", "09": "\\t", "0A": "\\n", "0D": "\\r", "27": "\\'", "5C": "\\\\"}
+        named |= {f"{b:02X}": chr(b) for b in range(0x20, 0x7F) if b not in (0x27, 0x5C)}
+        table = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])
+        text = F.array_join(F.transform(code, lambda h: F.coalesce(F.try_element_at(table, h), F.concat(F.lit("\\x"), F.lower(h)))), "")
+        return F.when(F.col(name).isNull(), "null").otherwise(F.concat(F.lit("b'"), text, F.lit("'")))
+
+    millis = F.floor(F.unix_micros("timestamp") / 1000).cast("string")
+    parts = [("topic", F.col("topic")), ("partition", F.col("partition")), ("offset", F.col("offset")), ("timestamp", millis),
+             ("timestampType", F.col("timestampType")), ("key", printed("key")), ("value", printed("value"))]
+    return F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), v.cast("string")) for k, v in parts])
+
+
+def record_log(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every record as a line to a text log; a restart adds only what arrived since."""
+    lines = stream.select(record_line().alias("line"))
+    return run(lines.writeStream.format("text").option("checkpointLocation", checkpoint).outputMode("append"), path, trigger)
 
 
 def publish(numbers: DataFrame, topic: str, *, transport: str = "file", servers: str | None = None,
@@ -56,6 +70,7 @@ def minute_counts(stream: DataFrame, result: str, checkpoint: str,
     own minute. Updated minutes are upserted into the result table.
     """
     use_rocksdb_state(stream.sparkSession)
+    claim(stream.sparkSession, result, checkpoint)
     valid = (stream.dropDuplicates(list(RECORD_ID))
              .where(payload_reason("value").isNull())
              .select("topic", "timestamp", payload_value("value").alias("payload")))
@@ -64,7 +79,7 @@ def minute_counts(stream: DataFrame, result: str, checkpoint: str,
               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "n", "payload_sum"))
     return run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(upsert_writer(result)), trigger=trigger)
+               .foreachBatch(upsert_writer(result, ["topic", "window_start"])), trigger=trigger)
 
 
 # --- DuckDB statements of the final results (used by the tests) ---

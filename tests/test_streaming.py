@@ -7,11 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from taxilens.plans.topics import dedup_records
+from taxilens.operators.running import newest_before, with_arrival
+from taxilens.plans.topics import dedup_records, late_records
 from taxilens.plans.trips import type_trips
 from taxilens.schemas import RAW_TRIP_SCHEMA, TOPIC_RECORD_SCHEMA, TRIP_COLUMNS
 from taxilens.streaming import sources, topics, trips
-from taxilens.streaming.upsert import read_upserted
+from taxilens.streaming.upsert import claim, read_upserted, snapshots, upsert_writer
 from tests.conftest import normalise
 
 
@@ -19,6 +20,10 @@ def _records(spark, rows):
     return spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
 
 
+def _result(spark, path):
+    return read_upserted(spark, path, "none int")
+
+
 def _rec(offset, value, minute=0, topic="int-feed", partition=0):
     ts = dt.datetime(2024, 3, 4, 10, minute, 30)
     return (None, bytearray(str(value).encode()), topic, partition, offset, ts, 0)
@@ -53,7 +58,7 @@ def test_minute_counts_take_late_and_copied_records(spark, scratch):
     _records(spark, [_rec(5, 1, minute=59)]).coalesce(1).write.parquet(f"{src}/c")
     topics.minute_counts(stream(), f"{scratch}/res", f"{scratch}/cp")
     got = {r["window_start"].minute: (r["n"], r["payload_sum"])
-           for r in read_upserted(spark, f"{scratch}/res", ["topic", "window_start"]).collect()}
+           for r in _result(spark, f"{scratch}/res").collect()}
     assert got == {1: (3, 112), 2: (1, 9), 59: (1, 1)}
 
 
@@ -100,13 +105,13 @@ def test_running_totals_equal_batch_totals(spark, scratch):
         trips.monthly_cash_totals(stream(), payment, f"{scratch}/cash", f"{scratch}/cp_c")
         trips.vendor_revenue_totals(stream(), f"{scratch}/vend", f"{scratch}/cp_v")
         trips.daily_tip_counts(stream(), f"{scratch}/tips", f"{scratch}/cp_t")
-    cash = trips.shape_monthly_cash(read_upserted(spark, f"{scratch}/cash", ["m"]))
+    cash = trips.shape_monthly_cash(_result(spark, f"{scratch}/cash"))
     assert sorted((r["my_idx"], r["qty_trip"], r["amount"]) for r in cash.collect()) == [
         ("2010-01", 2, 4.4), ("2010-02", 1, 2.2)]
-    vend = trips.shape_vendor_revenue(read_upserted(spark, f"{scratch}/vend", ["vendor_id"]))
+    vend = trips.shape_vendor_revenue(_result(spark, f"{scratch}/vend"))
     assert sorted((tuple(r) for r in vend.collect()), key=str) == sorted(
         [("A", 2, 4.4), (None, 1, 2.2), ("B", 1, 4.4)], key=str)
-    tips = read_upserted(spark, f"{scratch}/tips", ["day"])
+    tips = _result(spark, f"{scratch}/tips")
     assert sorted((str(r["day"]), r["tips"]) for r in tips.collect()) == [("2010-01-05", 1), ("2010-01-06", 2)]
 
 
@@ -126,44 +131,78 @@ def test_batch_dedup_keeps_one_copy(spark):
     assert dedup_records(recs).count() == 3
 
 
-def test_late_records_match_brute_force(spark):
-    import numpy as np
-
-    from taxilens.plans.topics import late_records
-    rng = np.random.default_rng(2)
-    rows = []
-    for part in range(3):
-        t = dt.datetime(2024, 3, 4)
-        for off in range(0, 400, 1 + part):
-            t += dt.timedelta(seconds=int(rng.integers(1, 120)))
-            late = dt.timedelta(hours=2) if rng.random() < 0.05 else dt.timedelta(0)
-            rows.append((None, bytearray(b"1"), "int-feed", part, off, t - late, 0))
-    rows += rows[:7]  # redelivered copies
-    recs = _records(spark, rows)
-    got = {(r["partition"], r["offset"]): (r["late"], r["newest_before"])
-           for r in late_records(recs, lateness_seconds=600, block=16).collect()}
-    want = {}
-    for part in range(3):
-        seen = None
-        for _, _, _, p, off, ts, _ in sorted({(r[3], r[4]): r for r in rows if r[3] == part}.values(),
-                                             key=lambda r: r[4]):
-            want[(p, off)] = (seen is not None and (seen - ts).total_seconds() > 600, seen)
-            seen = ts if seen is None else max(seen, ts)
+def test_late_records_compare_with_the_whole_topic(spark, scratch):
+    import random
+    rng = random.Random(3)
+    rows, newest, want, start = [], {}, {}, dt.datetime(2024, 3, 4)
+    for at in range(600):
+        topic, part = rng.choice(["int-feed", "other"]), rng.randrange(3)
+        time = start + dt.timedelta(seconds=at * 20 - (7200 if rng.random() < 0.05 else 0))
+        rows.append((None, bytearray(b"1"), topic, part, at, time, 0))
+        before = newest.get(topic)
+        want[at] = (before is not None and (before - time).total_seconds() > 600, before)
+        newest[topic] = max(time, before or time)
+    _records(spark, [*rows, rows[5]]).coalesce(1).write.parquet(f"{scratch}/topic")
+    records = with_arrival(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{scratch}/topic"))
+    got = {r["offset"]: (r["late"], r["newest_before"]) for r in late_records(records, 600).collect()}
     assert got == want
 
 
-def test_late_trip_audit_flags_against_earlier_batches(spark, scratch):
-    src = f"{scratch}/trips"
-    stream = lambda: sources.read_trip_stream(spark, f"{src}/*")
-    _raw(spark, [{"vendor_id": "A", "dropoff_datetime": "2010-05-01T12:00:00Z"},
-                 {"vendor_id": "B", "dropoff_datetime": "2010-04-01T12:00:00Z"}]).coalesce(1).write.parquet(f"{src}/1")
-    trips.late_trip_audit(stream(), f"{scratch}/audit", f"{scratch}/cp", lateness_seconds=3600)
-    _raw(spark, [{"vendor_id": "C", "dropoff_datetime": "2010-05-01T11:30:00Z"},
-                 {"vendor_id": "D", "dropoff_datetime": "2010-04-30T12:00:00Z"},
-                 {"vendor_id": "E", "dropoff_datetime": None}]).coalesce(1).write.parquet(f"{src}/2")
-    trips.late_trip_audit(stream(), f"{scratch}/audit", f"{scratch}/cp", lateness_seconds=3600)
-    got = {r["vendor_id"]: r["late"] for r in spark.read.parquet(f"{scratch}/audit/trips").collect()}
-    assert got == {"A": False, "B": False, "C": False, "D": True, "E": False}
+def test_running_maximum_over_blocks_and_files(spark, scratch):
+    for name, first in (("a", 0), ("b", 50)):
+        spark.createDataFrame([(k, (k * 37) % 101) for k in range(first, first + 50)], "k int, v int").coalesce(1).write.parquet(f"{scratch}/in/{name}")
+    rows = newest_before(with_arrival(spark.read.parquet(f"{scratch}/in/a", f"{scratch}/in/b")), "v", block_rows=7)
+    values = [(k * 37) % 101 for k in range(100)]
+    assert {r["k"]: r["newest_before"] for r in rows.collect()} == {k: max(values[:k], default=None) for k in range(100)}
+
+
+def test_late_trip_audit_is_the_same_in_one_batch_or_many(spark, scratch):
+    first = [{"vendor_id": "A", "dropoff_datetime": "2010-05-01T12:00:00Z"},
+             {"vendor_id": "B", "dropoff_datetime": "2010-04-01T12:00:00Z"}]
+    second = [{"vendor_id": "C", "dropoff_datetime": "2010-05-01T11:30:00Z"},
+              {"vendor_id": "D", "dropoff_datetime": "2010-04-30T12:00:00Z"},
+              {"vendor_id": "E", "dropoff_datetime": None}]
+    for name, batches in (("many", [first, second]), ("one", [first + second])):
+        root = f"{scratch}/{name}"
+        for number, rows in enumerate(batches):
+            _raw(spark, rows).coalesce(1).write.parquet(f"{root}/trips/{number}")
+            stream = with_arrival(sources.read_trip_stream(spark, f"{root}/trips/*"))
+            trips.late_trip_audit(stream, f"{root}/audit", f"{root}/cp", lateness_seconds=3600)
+        got = {r["vendor_id"]: r["late"] for r in spark.read.parquet(f"{root}/audit/trips").collect()}
+        assert got == {"A": False, "B": True, "C": False, "D": True, "E": False}
+
+
+def test_upserted_table_keeps_few_snapshots_and_one_checkpoint(spark, scratch):
+    import pytest
+    table, checkpoint = f"{scratch}/table", f"{scratch}/cp"
+    os.makedirs(checkpoint)
+    claim(spark, table, checkpoint)
+    write = upsert_writer(table, ["k"])
+    for batch in range(6):
+        write(spark.createDataFrame([(batch % 2, batch), (None, batch)], "k int, v int"), batch)
+    write(spark.createDataFrame([(1, 5), (None, 5)], "k int, v int"), 5)  # a replay
+    assert sorted(map(tuple, _result(spark, table).collect()), key=str) == [(0, 4), (1, 5), (None, 5)]
+    assert len(snapshots(spark, table)) == 2
+    claim(spark, table, checkpoint)
+    with pytest.raises(ValueError):
+        claim(spark, table, f"{scratch}/cp2")
+
+
+def test_record_log_prints_bytes_like_python(spark, scratch):
+    values = [b"42\n\xff", b"", None, bytes(range(256))]
+    rows = [(None if v is None else bytearray(v), None if v is None else bytearray(v), "t", 1, n, dt.datetime(1970, 1, 1, 0, 0, 1), 0) for n, v in enumerate(values)]
+    _records(spark, rows).coalesce(1).write.parquet(f"{scratch}/src/a")
+    for _ in range(2):
+        stream = sources.read_topic_stream(spark, None, transport="file", folder=f"{scratch}/src/*")
+        topics.record_log(stream, f"{scratch}/log", f"{scratch}/cp")
+
+    def printed(v):
+        if v is None:
+            return "null"
+        text = repr(b'"' + v)[3:-1]  # a double quote in front makes Python choose single quotes around
+        return "b'" + text + "'"
+    want = [f"topic=t partition=1 offset={n} timestamp=1000 timestampType=0 key={printed(v)} value={printed(v)}" for n, v in enumerate(values)]
+    assert sorted(r[0] for r in spark.read.text(f"{scratch}/log").collect()) == sorted(want)
 
 
 def test_continuous_trigger_returns_running_query(spark, scratch):
