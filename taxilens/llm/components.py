@@ -16,14 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller ones, to its smallest neighbour. Chains shrink by halves, and the
     minimum of a node with very many neighbours combines before the shuffle.
     """
-    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    pairs, before = _stored(pairs)
+    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    pairs, before = _stored(_by_first(pairs))
     while before[0]:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        small = _smallest(large.where("a > b").distinct())
-        small = small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*")
-        pairs, after = _stored(small.where("a > b").distinct())
+        small = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+        pairs, after = _stored(_by_first(_smallest(large.where("a > b")).select(F.inline(small)).where("a > b")))
         if after == before:
             break
         before = after
@@ -31,8 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
+def _by_first(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs, those with the same ``a`` together: what follows needs no other shuffle."""
+    return pairs.repartition("a").dropDuplicates(["a", "b"])
+
+
 def _smallest(pairs: DataFrame) -> DataFrame:
-    """Add to each pair the smallest of ``a`` and all its neighbours."""
+    """Add to each distinct pair the smallest of ``a`` and all its neighbours."""
+    pairs = _by_first(pairs)
     low = pairs.groupBy("a").agg(F.min("b").alias("low"))
     return pairs.join(low, "a").withColumn("low", F.least("a", "low"))
 

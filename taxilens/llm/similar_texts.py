@@ -14,12 +14,12 @@ is at least a threshold. The join never compares all texts:
    first ``PARTS`` parts suffice: linked sets share about fourteen of them at the
    threshold, and the more, the higher their similarity. Small
    sets have fewer parts, and cut the domain in several ways to get as many.
-4. Sets that share a signature are compared exactly with one center per
-   signature, and, among those still in different groups, with further ones.
+4. Sets that share a signature are compared exactly with a few centers of
+   the signature.
 5. Of the sets that are then still apart, those that share several signatures are
    compared pair by pair. Sets that have no more in common than a widespread
-   passage hardly ever do. The chance to miss a link in this step is below one in a
-   thousand at the threshold itself, and soon vanishes above it.
+   passage hardly ever do. The chance to miss a link in this step is below one in
+   two hundred at the threshold itself, and soon vanishes above it.
 
 Hot groups of near-copies thus cost one comparison per member, not all pairs.
 """
@@ -40,7 +40,7 @@ from taxilens.llm.storage import stored
 from taxilens.session import table_path
 
 PARTS = 40
-CENTER_ROUNDS = 2
+CENTERS = 2
 COUPLE_SAMPLE = 4  # one in so many couples of signatures is looked at
 
 
@@ -156,44 +156,30 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
 def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect every pair of linked sets which share a signature.
 
-    Each round picks a center in every signature's bucket and compares the
-    bucket's other sets with it; rounds differ in their centers. Buckets whose sets are
-    all connected are done. Sets that are still apart after these rounds are
-    compared pair by pair if they share several signatures.
+    First the sets of every signature's bucket are compared with a few centers
+    of the bucket. Where sets are then still in different groups, those that
+    share several signatures are compared pair by pair.
     """
     def alike(size: str, other: str) -> Column:
         return 100 * F.least(size, other) >= percent * F.greatest(size, other)
 
-    links = None
-    open_rows = shared.withColumn("root", F.col("class"))
-    tested = None
-    for turn in range(CENTER_ROUNDS + 1):
-        if turn < CENTER_ROUNDS:
-            rank = F.xxhash64("class", F.lit(turn))
-            centers = open_rows.groupBy("signature").agg(F.min_by(F.struct("class", "root", "size"), rank).alias("center"))
-            pairs = open_rows.join(centers, "signature").where("root != center.root").where(alike("size", "center.size")).select(
-                F.least("class", "center.class").alias("a"), F.greatest("class", "center.class").alias("b"))
-        else:
-            twice = shared_twice(open_rows)
-            other = twice.select("both", F.col("class").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
-            pairs = twice.withColumnRenamed("class", "a").join(other, "both").where("a < b and root != other_root").where(alike("size", "other_size"))
-            pairs = pairs.groupBy("a", "b").count().where("count > 1").select("a", "b")
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = stored(compare_sets(pairs, sets, percent), "compared")
-        tested = compared.select("a", "b") if tested is None else tested.unionByName(compared.select("a", "b"))
-        new = compared.where("linked").select("a", "b")
-        links = new if links is None else links.unionByName(new)
-        if turn == CENTER_ROUNDS:
-            break
-        roots = connected_components(links)
-        open_rows = shared.join(roots, shared["class"] == roots["node"], "left").select("signature", "class", "size", F.coalesce("root", "class").alias("root"))
-        apart = open_rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-        open_rows = stored(open_rows.join(apart, "signature"), "open-signatures")
-        if open_rows.isEmpty():
-            break
-    return links
+    center = F.struct("class", "size")
+    centers = shared.groupBy("signature").agg(F.array(*[F.min_by(center, F.xxhash64("class", F.lit(turn))) for turn in range(CENTERS)]).alias("centers"))
+    pairs = shared.join(centers, "signature").select("class", "size", F.explode(F.array_distinct("centers")).alias("center"))
+    pairs = pairs.where("class != center.class").where(alike("size", "center.size")).select(
+        F.least("class", "center.class").alias("a"), F.greatest("class", "center.class").alias("b")).distinct()
+    near = stored(compare_sets(pairs, sets, percent), "compared-with-centers")
+    links = near.where("linked").select("a", "b")
+
+    roots = connected_components(links)
+    rows = shared.join(roots, shared["class"] == roots["node"], "left").select("signature", "class", "size", F.coalesce("root", "class").alias("root"))
+    rows = rows.repartition("signature")
+    apart = rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
+    twice = shared_twice(rows.join(apart, "signature"))
+    other = twice.select("both", F.col("class").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
+    pairs = twice.withColumnRenamed("class", "a").join(other, "both").where("a < b and root != other_root").where(alike("size", "other_size"))
+    pairs = pairs.groupBy("a", "b").count().where("count > 2").select("a", "b").join(near.select("a", "b"), ["a", "b"], "left_anti")
+    return links.unionByName(stored(compare_sets(pairs, sets, percent), "compared-pairs").where("linked").select("a", "b"))
 
 
 def shared_twice(rows: DataFrame) -> DataFrame:
