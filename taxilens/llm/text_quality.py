@@ -131,7 +131,7 @@ def slots(grams: np.ndarray, order: int) -> np.ndarray:
 
 
 def model_tables(rows: DataFrame, order: int) -> dict[tuple[str, int], np.ndarray]:
-    """The model as arrays of at most ``2 ** TABLE_BITS`` values, filled piece by piece on the Spark driver."""
+    """The model as arrays of at most ``2 ** TABLE_BITS`` values, filled on the Spark driver."""
     tables = {(kind, size): np.full(1 << min(8 * (size - (kind == "w")), TABLE_BITS), float(kind == "w"), np.float32)
               for kind in "pw" for size in range(1, order + 1)}
 
@@ -145,10 +145,12 @@ def model_tables(rows: DataFrame, order: int) -> dict[tuple[str, int], np.ndarra
                 where[own] = slots(grams[own], size)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(where.astype(np.int32)), batch.column(3)], names=["kind", "order", "slot", "value"])
 
-    placed = rows.mapInArrow(place, "kind string, order int, slot int, value double")
+    placed = rows.mapInArrow(place, "kind string, order int, slot int, value double").groupBy("kind", "order", "slot")
+    filled = placed.agg(F.max("value").cast("float").alias("value")).select((F.col("kind") == "w").alias("weight"), "order", "slot", "value").toArrow()
+    weight, sizes, where, values = (filled.column(k).to_numpy() for k in range(4))
     for (kind, size), table in tables.items():
-        part = placed.where((F.col("kind") == kind) & (F.col("order") == size)).groupBy("slot").agg(F.max("value").cast("float").alias("value")).toArrow()
-        table[part.column("slot").to_numpy()] = part.column("value").to_numpy()
+        own = (sizes == size) & (weight == (kind == "w"))
+        table[where[own]] = values[own]
     return tables
 
 
@@ -211,7 +213,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUA
     sizes = {r["toxic"]: r["count"] for r in labelled.where(~held_out).groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic"), min(1.0, SAMPLED_TEXTS / sizes.get(True, 1))).otherwise(min(1.0, SAMPLED_TEXTS / sizes.get(False, 1)))
     training = labelled.where(~held_out).withColumn("sampled", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
-    texts = documents.select("doc_id", "text").where("text is not null").join(training, "doc_id")
+    # Labels grow with the documents, so they are never sent to all workers.
+    texts = documents.select("doc_id", "text").where("text is not null").join(training.hint("shuffle_hash"), "doc_id")
     counts = materialize(count_labelled(texts, order), "label-counts")
     marked = marked_words(counts, min(sizes.get(False, 0), SAMPLED_TEXTS), min(sizes.get(True, 0), SAMPLED_TEXTS))
     model = materialize(model_rows(counts.where("kind = 0").select("gram", "n"), order), "model")
