@@ -83,7 +83,7 @@ def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: st
     targets = source_targets(totals, weights, max_repeats)
     start = F.sum("block_size").over(Window.partitionBy("_source").orderBy("_block")) - F.col("block_size")
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    planned = (in_block.join(F.broadcast(targets), F.col("_source").eqNullSafe(F.col("source"))).drop("source")
+    planned = (in_block.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
                .withColumn("passes", passes)
                .withColumn("wanted", F.col("target") - F.col("passes") * F.col("source_size") - start))
     copies = F.col("passes") + (F.col("wanted") > 0).cast("int")
