@@ -1,6 +1,6 @@
 """Run one job from the command line (or through spark-submit).
 
-    python -m taxilens JOB DATA_FOLDER [--out PATH] [--format parquet|csv] [--show N]
+    python -m taxilens JOB DATA_FOLDER [--out PATH] [--format parquet|csv] [--show N] [--trips TABLE]
 
 Without ``--out`` the first rows are shown; with it the result is written
 (the path must not exist). For ``trip_report``, ``--out`` is the report's
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--trips", help="a trip table written before, to use in place of the raw trips")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         trip_report(spark, tables.read_raw_trips(spark, args.folder), tables.read_vendor_table(spark, args.folder),
                     tables.read_payment_lines(spark, args.folder), args.out).show(truncate=False)
         return 0
-    result = getattr(jobs, args.job)(spark, args.folder)
+    folder = jobs.LoadedFolder(args.folder, args.trips) if args.trips else args.folder
+    result = getattr(jobs, args.job)(spark, folder)
     if args.out:
         writer = result.write.mode("error")
         if args.format == "csv":

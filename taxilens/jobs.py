@@ -27,8 +27,25 @@ from taxilens.streaming import trips as stream_trips
 from taxilens.streaming.upsert import read_upserted
 
 
+class LoadedFolder(str):
+    """A data folder whose trips are read from a table that ``load_trips`` or ``write_trip_table`` wrote.
+
+    Pass it to a job in place of the folder's path. The trips are then not parsed
+    again, and jobs on some years read only these years' partitions.
+    """
+
+    trip_table: str
+
+    def __new__(cls, folder: str, trip_table: str) -> LoadedFolder:
+        new = super().__new__(cls, folder)
+        new.trip_table = trip_table
+        return new
+
+
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
+    if isinstance(folder, LoadedFolder):
+        return spark.read.parquet(folder.trip_table)
     return type_trips(tables.read_raw_trips(spark, folder))
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
+import re
 
 import numpy as np
 import pytest
 
 from taxilens import jobs
-from tests.conftest import duck_over
+from tests.conftest import duck_over, normalise
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +133,21 @@ def test_grid_and_histogram_counts_add_up(spark, folder):
     kept = jobs.trip_outlier_filter(spark, folder).count()
     assert sum(r["n"] for r in jobs.trip_distance_histogram(spark, folder).collect()) == kept
     assert jobs.trip_outlier_audit(spark, folder).first()["rows_after"] == kept
+
+
+def test_jobs_answer_the_same_from_a_loaded_trip_table(spark, data_root, scratch):
+    from taxilens.plans.trips import type_trips, write_trip_table
+    from taxilens.sources import tables
+    folder = os.path.join(data_root, "sf0.001")
+    write_trip_table(type_trips(tables.read_raw_trips(spark, folder)), f"{scratch}/trips", by_year=True)
+    loaded = jobs.LoadedFolder(folder, f"{scratch}/trips")
+    for job in (jobs.monthly_cash_trips, jobs.yearly_trip_locations, jobs.top_vendors_by_revenue):
+        assert normalise(job(spark, loaded).collect()) == normalise(job(spark, folder).collect())
+    plan = jobs.yearly_trip_locations(spark, loaded)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*dropoff_year", plan)
+
+
+def test_null_mean_survives_the_export(spark, scratch):
+    from taxilens.schemas import RAW_TRIP_SCHEMA
+    spark.createDataFrame([], RAW_TRIP_SCHEMA).write.parquet(f"{scratch}/taxi_trips.parquet")
+    assert [tuple(r) for r in jobs.mean_trip_distance(spark, scratch).collect()] == [(None,)]
