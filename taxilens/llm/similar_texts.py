@@ -16,10 +16,9 @@ is at least a threshold. The join never compares all texts:
    sets have fewer parts, and cut the domain in several ways to get as many.
 4. Sets that share a signature are compared exactly with a few centers of
    the signature.
-5. Of the sets that are then still apart, those that share several signatures are
-   compared pair by pair. Sets that have no more in common than a widespread
-   passage hardly ever do. The chance to miss a link in this step is below one in
-   two hundred at the threshold itself, and soon vanishes above it.
+5. Of the sets that are then still apart, those that have one of their rarest shingles in
+   common are compared pair by pair. This misses no link, and sets that merely
+   share a widespread passage do not meet.
 
 Hot groups of near-copies thus cost one comparison per member, not all pairs.
 """
@@ -41,7 +40,6 @@ from taxilens.session import table_path
 
 PARTS = 40
 CENTERS = 2
-COUPLE_SAMPLE = 4  # one in so many couples of signatures is looked at
 
 
 def shingle_sets(column: pa.Array, width: int, hasher: SpanHasher) -> Iterator[np.ndarray]:
@@ -158,7 +156,7 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     First the sets of every signature's bucket are compared with a few centers
     of the bucket. Where sets are then still in different groups, those that
-    share several signatures are compared pair by pair.
+    have rare shingles in common are compared pair by pair.
     """
     def alike(size: str, other: str) -> Column:
         return 100 * F.least(size, other) >= percent * F.greatest(size, other)
@@ -175,23 +173,36 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     rows = shared.join(roots, shared["class"] == roots["node"], "left").select("signature", "class", "size", F.coalesce("root", "class").alias("root"))
     rows = rows.repartition("signature")
     apart = rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    twice = shared_twice(rows.join(apart, "signature"))
-    other = twice.select("both", F.col("class").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
-    pairs = twice.withColumnRenamed("class", "a").join(other, "both").where("a < b and root != other_root").where(alike("size", "other_size"))
-    pairs = pairs.groupBy("a", "b").count().where("count > 2").select("a", "b").join(near.select("a", "b"), ["a", "b"], "left_anti")
+    open_sets = stored(sets.join(rows.join(apart, "signature").select("class", "root").distinct(), "class"), "open-sets")
+    pairs = rare_pairs(open_sets, percent).join(near.select("a", "b"), ["a", "b"], "left_anti")
     return links.unionByName(stored(compare_sets(pairs, sets, percent), "compared-pairs").where("linked").select("a", "b"))
 
 
-def shared_twice(rows: DataFrame) -> DataFrame:
-    """For two signatures of a class their common hash ``both``, where it occurs in several groups.
+def rare_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of different groups that may reach the threshold, found by their rarest shingles.
 
-    A sample of these couples suffices: linked sets have dozens in common.
+    Only shingles that several groups hold can be common to a pair. Linked
+    sets have at least ``need`` of them in common, so in an order from rare to frequent, the
+    first common one is among all but the last ``need - 1`` of each set. The smaller set of a pair
+    needs a larger share in common than the larger one. Sets that differ from all others in too many shingles
+    have too few left and drop out, however many others hold the same passage.
     """
-    lists = rows.groupBy("class", "root", "size").agg(F.sort_array(F.collect_set("signature")).alias("own"))
-    couples = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")
-    couples = lists.select("class", "root", "size", F.explode(F.filter(couples, lambda c: c % COUPLE_SAMPLE == 0)).alias("both")).repartition("both")
-    apart = couples.groupBy("both").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return stored(couples.join(apart.select("both"), "both"), "shared-twice")
+    held = open_sets.select("class", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).repartition("shingle")
+    common = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    lists = held.join(common.select("shingle", "n"), "shingle").groupBy("class", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("own"))
+    lists = stored(lists.where(100 * F.size("own") >= percent * F.col("size")), "rare-shingles")
+
+    def first(part: int, whole: int, *names: str) -> DataFrame:
+        need = F.floor((part * F.col("size") + whole - 1) / whole).cast("int")  # rounded up
+        kept = F.size("own") - need + 1
+        columns = [F.col(c).alias(n) for c, n in zip(("class", "root", "size"), names, strict=True)]
+        return lists.where(kept > 0).select(*columns, F.explode(F.slice("own", F.lit(1), kept)["shingle"]).alias("shingle"))
+
+    smaller = first(2 * percent, 100 + percent, "class", "root", "size")
+    larger = first(percent, 100, "other", "other_root", "other_size")
+    met = smaller.join(larger, "shingle").where("root != other_root and size <= other_size").where(100 * F.col("size") >= percent * F.col("other_size"))
+    return met.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
 
 
 def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
