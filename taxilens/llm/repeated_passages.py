@@ -165,10 +165,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             sizes, removed, kept = [], [], []
             for value, ranges in zip(batch.column(1), batch.column(2), strict=True):
                 data = value.as_py().encode()
-                merged = _merged(ranges.as_py() or [])
+                merged = merge_ranges(ranges.as_py() or [])
                 sizes.append(len(data))
                 removed.append(merged)
-                kept.append(_without(data, merged))
+                kept.append(without_ranges(data, merged))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "removed", "kept"])
 
@@ -176,7 +176,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         work, "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
 
 
-def _merged(ranges: list[dict]) -> list[dict]:
+def merge_ranges(ranges: list[dict]) -> list[dict]:
     out: list[dict] = []
     for r in ranges:
         if out and r["start"] <= out[-1]["end"]:
@@ -186,7 +186,7 @@ def _merged(ranges: list[dict]) -> list[dict]:
     return out
 
 
-def _without(data: bytes, ranges: list[dict]) -> bytes:
+def without_ranges(data: bytes, ranges: list[dict]) -> bytes:
     edges = [0, *(x for r in ranges for x in (r["start"], r["end"])), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
@@ -216,7 +216,7 @@ def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str, length:
             for row, ranges in enumerate(batch.column(len(names))):
                 cut.append(ranges.is_valid)
                 if ranges.is_valid:
-                    texts[row] = _without(texts[row].encode(), _merged(ranges.as_py())).decode(errors="ignore")
+                    texts[row] = without_ranges(texts[row].encode(), merge_ranges(ranges.as_py())).decode(errors="ignore")
                 kept.append(not cut[-1] or bool(texts[row].strip(" \t\n\v\f\r")))
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.string())

@@ -17,8 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxilens.llm import (benchmark_leaks, chat_format, language_id, line_rules, repeated_passages, similar_texts,
-                          source_mixing, text_quality, token_counts)
+from taxilens.llm import (benchmark_leaks, chat_format, language_id, line_rules, repeated_passages, repeated_sentences,
+                          similar_texts, source_mixing, text_quality, token_counts)
 from taxilens.llm.components import connected_components
 from taxilens.llm.suffix_intervals import repeated_starts
 
@@ -155,6 +155,27 @@ def test_removed_bytes_equal_brute_force(documents, texts):
         assert len(got[key]["removed"]) == int((np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+def test_repeated_sentences_stay_once(spark):
+    rng = random.Random(12)
+    own = [" ".join(words(rng, 5)) + rng.choice([".", "!", '?"', ".)", "”", "。", "\n"]) for _ in range(60)]
+    said = {k: [rng.choice(own[:12] if k % 3 else own) for _ in range(rng.randint(0, 12))] for k in range(40)}
+    said |= {50: own[20:23], 51: own[40:44] + own[20:23], 52: own[20:22]}
+    pieces = {k: [x if x[-1] in "。\n" else x.replace("”", ".”") + " " for x in s] for k, s in said.items()}
+    seen, want = set(), {}
+    for key, own_pieces in pieces.items():
+        gone = set()
+        for at in range(len(own_pieces) - 2):
+            run = tuple(own_pieces[at:at + 3])
+            gone |= set(range(at, at + 3)) if run in seen else set()
+            seen.add(run)
+        want[key] = "".join(p for k, p in enumerate(own_pieces) if k not in gone)
+    frame = spark.createDataFrame([(k, "".join(p)) for k, p in pieces.items()], "doc_id long, text string")
+    assert {k: r["kept"] for k, r in by_id(repeated_sentences.remove_repeated_sentences(frame)).items()} == want
+    twice = spark.createDataFrame([(1, "A b. C d. E f."), (1, "A b. C d. E f."), (1, None), (None, "G. H. I.")], "doc_id long, text string")
+    kept = [r["kept"] for r in repeated_sentences.remove_repeated_sentences(twice).collect()]
+    assert sorted(kept) == ["", "", "A b. C d. E f.", "G. H. I."]
+
+
 def test_language_is_told_on_held_out_text(spark):
     rng = random.Random(9)
     alphabets = {"aa": "abcdeo", "bb": "uvwxyo", "cc": "klmnio"}
