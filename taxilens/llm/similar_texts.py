@@ -220,7 +220,7 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: of each group of near-copies, the document with the smallest id stays."""
+    """Pipeline stage: of each group of near-copies, the document with the smallest id stays, in one row."""
     groups = similar_groups(documents)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    return documents.join(kept, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"])

@@ -121,6 +121,13 @@ def test_similar_groups_equal_brute_force(spark, documents, texts):
     assert {k: r["n_shingles"] for k, r in got.items()} == sizes
 
 
+def test_a_repeated_row_survives_the_stages_once(spark):
+    text = " ".join(words(random.Random(5), 200))
+    frame = spark.createDataFrame([(1, text), (1, text), (2, "something else"), (3, text)], "doc_id long, text string")
+    left = repeated_passages.cut_repeats(spark, similar_texts.keep_one_per_group(spark, frame, ""), "")
+    assert sorted(map(tuple, left.collect())) == [(1, text), (2, "something else")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 160)] + [(200, 201), (201, 200), (7, 7)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
