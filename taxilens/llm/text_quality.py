@@ -6,7 +6,7 @@ toxic. One in five of these is held out, to set the limits by. Its counts and th
 distributed: n-grams are counted in each task, added up by n-gram, and joined
 with the totals of their contexts.
 
-The finished probabilities are hashed into tables of fixed size, which every
+The finished probabilities are sorted tables of all n-grams seen, which every
 worker holds, so that documents are scored where they are read. Two measures
 follow, and each has a limit per language, a high quantile of the held-out documents:
 
@@ -28,11 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm.byte_batches import SpanHasher, lower_ascii, mix, text_slices, word_bounds
+from taxilens.llm.byte_batches import SpanHasher, lower_ascii, text_slices, word_bounds
 from taxilens.session import materialize, table_path
 
 ORDER = 5
-TABLE_BITS = 20
 QUANTILE = 0.99
 ODD_WORD_BYTES = 4
 UNSEEN = 1 / 256
@@ -123,51 +122,39 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return tuple(min(max(x, 0.05), k - 0.05) for k, x in zip((1, 2, 3), found, strict=True))
 
 
-def slots(grams: np.ndarray, order: int) -> np.ndarray:
-    """Places of n-grams in their table: short ones each have their own, long ones are hashed."""
-    if 8 * order <= TABLE_BITS:
-        return grams.astype(np.int64)
-    return (mix(grams + (np.uint64(order) << np.uint64(56))) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
+def model_tables(rows: DataFrame, order: int) -> dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]:
+    """The model as n-grams in ascending order and their values, by kind and order; gathered on the Spark driver."""
+    model = rows.select((F.col("kind") == "w").alias("weight"), F.col("order").cast("byte"), "gram", F.col("value").cast("float")).toArrow()
+    weight, sizes, grams, values = (model.column(k).to_numpy() for k in range(4))
+    grams, tables = grams.view(np.uint64), {}
+    for kind in "pw":
+        for size in range(1, order + 1):
+            own = np.flatnonzero((sizes == size) & (weight == (kind == "w")))
+            own = own[np.argsort(grams[own])]
+            tables[kind, size] = grams[own], values[own]
+    return tables
 
-def model_tables(rows: DataFrame, order: int) -> dict[tuple[str, int], np.ndarray]:
-    """The model as arrays of at most ``2 ** TABLE_BITS`` values, filled on the Spark driver."""
-    tables = {(kind, size): np.full(1 << min(8 * (size - (kind == "w")), TABLE_BITS), float(kind == "w"), np.float32)
-              for kind in "pw" for size in range(1, order + 1)}
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, grams = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
-            weight = np.array(batch.column(0).to_pylist()) == "w"
-            where = np.zeros(len(grams), np.int64)
-            for size in range(order + 1):
-                own = sizes - weight == size
-                where[own] = slots(grams[own], size)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(where.astype(np.int32)), batch.column(3)], names=["kind", "order", "slot", "value"])
-
-    placed = rows.mapInArrow(place, "kind string, order int, slot int, value double").groupBy("kind", "order", "slot")
-    filled = placed.agg(F.max("value").cast("float").alias("value")).select((F.col("kind") == "w").alias("weight"), "order", "slot", "value").toArrow()
-    weight, sizes, where, values = (filled.column(k).to_numpy() for k in range(4))
-    for (kind, size), table in tables.items():
-        own = (sizes == size) & (weight == (kind == "w"))
-        table[where[own]] = values[own]
-    return tables
+def look_up(table: tuple[np.ndarray, np.ndarray], grams: np.ndarray, missing: float) -> np.ndarray:
+    """The value of each n-gram, ``missing`` where the table does not have it."""
+    known, values = table
+    if not len(known):
+        return np.full(len(grams), missing, np.float32)
+    place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[place] == grams, values[place], np.float32(missing))
 
 
-def surprise(data: np.ndarray, offsets: np.ndarray, tables: dict[tuple[str, int], np.ndarray], order: int) -> np.ndarray:
-    """Bits of surprise at each byte."""
-    grams = packed_grams(data, offsets, order)
-    chance = np.full(len(data), UNSEEN, np.float32)
-    context = slots(np.zeros(1, np.uint64), 0)
+def surprise(data: np.ndarray, offsets: np.ndarray, tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]], order: int) -> np.ndarray:
+    """Bits of surprise at each byte; each distinct n-gram is looked up once."""
+    grams, places = np.unique(packed_grams(data, offsets, order), return_inverse=True)
+    chance = np.full(len(grams), UNSEEN, np.float32)
     for size in range(1, order + 1):
-        own = slots(grams & np.uint64((1 << 8 * size) - 1), size)
-        if size > 1:
-            context = slots(grams >> np.uint64(8) & np.uint64((1 << 8 * (size - 1)) - 1), size - 1)
-        chance = tables["p", size][own] + tables["w", size][context] * chance
-    return -np.log2(np.maximum(chance, 1e-9))
+        own = grams & np.uint64((1 << 8 * size) - 1)
+        chance = look_up(tables["p", size], own, 0) + look_up(tables["w", size], own >> np.uint64(8), 1) * chance
+    return -np.log2(np.maximum(chance, 1e-9))[places]
 
 
-def score_texts(documents: DataFrame, tables: dict[tuple[str, int], np.ndarray], marked: np.ndarray, key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
+def score_texts(documents: DataFrame, tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]], marked: np.ndarray, key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
     """Per document: ``doc_id``, ``lang`` and the three measures, null without a word."""
     shared = documents.sparkSession.sparkContext.broadcast((tables, marked))
 

@@ -278,6 +278,18 @@ def test_layouts_map_to_the_same_turns(spark):
         chat_format.canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, unheard string"))
 
 
+def test_unseen_strings_get_no_probability_of_others(spark):
+    draw = np.random.default_rng(3)
+    seen = np.unique(draw.integers(0, 1 << 40, 1_500_000, dtype=np.uint64))
+    rows = spark.createDataFrame(pa.table({"gram": seen.view(np.int64)})).select(F.lit("p").alias("kind"), F.lit(5).alias("order"), "gram", F.lit(0.5).alias("value"))
+    tables = text_quality.model_tables(rows, 5)
+    data = draw.integers(1, 256, 50_000).astype(np.uint8)
+    offsets = np.array([0, len(data)])
+    known = np.isin(text_quality.packed_grams(data, offsets, 5), seen)
+    bits = text_quality.surprise(data, offsets, tables, 5)
+    assert (bits[~known] == 8).all()
+
+
 def test_quality_model_rejects_noise_and_marked_words(spark):
     rng = random.Random(8)
     known = words(rng, 400)
