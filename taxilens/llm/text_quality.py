@@ -8,7 +8,8 @@ with the totals of their contexts.
 
 The finished probabilities are sorted tables of all n-grams seen, which every
 worker holds, so that documents are scored where they are read. Two measures
-follow, and each has a limit per language, a high quantile of the held-out documents:
+follow, and each has a limit per language, a high quantile of the held-out documents. Where a
+language has few of them, its limit is mostly their mean plus what all languages' documents exceed theirs by:
 
 - ``perplexity`` of the whole text, per byte. Tables, shouting and symbol noise score high.
 - ``odd_words``, the highest mean surprise of a word, in bits per byte. Ordinary text with a few
@@ -186,6 +187,24 @@ def score_texts(documents: DataFrame, tables: dict[tuple[str, int], tuple[np.nda
     return rows.mapInArrow(work, "doc_id long, lang string, " + ", ".join(f"{x} double" for x in MEASURES))
 
 
+def language_limits(sound: DataFrame, quantile: float) -> DataFrame:
+    """Per ``lang`` the limit ``most_`` of each measure, from the measures of trusted documents.
+
+    A high quantile of few documents is merely their maximum, which the next one may well exceed.
+    So it counts by the number of documents expected above it. The rest of the weight
+    has the language's mean plus the quantile of all documents' distances from their
+    language's mean, widened as the mean of few documents is itself uncertain.
+    """
+    own = sound.groupBy("lang").agg(F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in MEASURES],
+                                    *[F.percentile_approx(c, quantile, 10_000).alias(f"own_{c}") for c in MEASURES])
+    apart = sound.join(F.broadcast(own.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang"))).agg(
+        *[F.percentile_approx(F.col(c) - F.col(f"mean_{c}"), quantile, 10_000).alias(f"apart_{c}") for c in MEASURES])
+    above = F.col("n") * (1 - quantile)
+    share = above / (above + 1)
+    return own.crossJoin(F.broadcast(apart)).select("lang", *[
+        (share * F.col(f"own_{c}") + (1 - share) * (F.col(f"mean_{c}") + F.col(f"apart_{c}") * F.sqrt(1 + 1 / F.col("n")))).alias(f"most_{c}") for c in MEASURES])
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, order: int = ORDER) -> DataFrame:
     """One row per document: ``doc_id``, ``lang``, the three measures and ``kept``.
 
@@ -208,7 +227,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUA
     scores = materialize(score_texts(documents, model_tables(model, order), marked, order=order), "text-scores")
 
     sound = scores.join(labelled.where("trusted").where(held_out), "doc_id", "left_semi")
-    by_language = sound.groupBy("lang").agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"most_{c}") for c in MEASURES])
+    by_language = language_limits(sound, quantile)
     overall = sound.agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"any_{c}") for c in MEASURES])
     judged = scores.join(by_language.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang"), "left").join(F.broadcast(overall))
     kept = F.col("perplexity").isNotNull()

@@ -312,6 +312,16 @@ def test_quality_model_rejects_noise_and_marked_words(spark):
     assert not got[900]["kept"] and not got[901]["kept"]
 
 
+def test_few_documents_do_not_set_a_limit_alone(spark):
+    draw = np.random.default_rng(6)
+    rows = [("many", *x) for x in draw.normal(5, 1, (3000, 3)).tolist()]
+    rare = {f"rare {k}": draw.normal(9, 1, (6, 3)) for k in range(40)}
+    rows += [(lang, *x) for lang, found in rare.items() for x in found.tolist()]
+    limits = text_quality.language_limits(spark.createDataFrame(rows, ["lang", *text_quality.MEASURES]), 0.99).collect()
+    lost = [(draw.normal(9 if r["lang"] in rare else 5, 1, 2000) > r["most_perplexity"]).mean() for r in limits]
+    assert np.mean(lost) < 0.04
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
