@@ -17,16 +17,18 @@ language has few of them, its limit is mostly their mean plus what all languages
 
 Insults can be spelled like any other word. So a third measure counts ``marked_words``: words
 that toxic documents have much more often than trusted ones, learned from a bounded
-sample of labelled documents.
+sample of labelled documents. Long texts hold some by chance, so the count is held against the one
+expected for as many words of trusted text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.byte_batches import SpanHasher, lower_ascii, text_slices, word_bounds
@@ -39,6 +41,7 @@ UNSEEN = 1 / 256
 SAMPLED_TEXTS = 20_000  # labelled documents of each kind that marked words are learned from
 MARK_TEXTS, MARK_RATIO = 3, 10  # a marked word is in so many toxic texts, and so many times as common there
 MEASURES = ("perplexity", "odd_words", "marked_words")
+LIMITED = MEASURES[:2]  # have a limit per language
 
 
 def packed_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
@@ -156,7 +159,7 @@ def surprise(data: np.ndarray, offsets: np.ndarray, tables: dict[tuple[str, int]
 
 
 def score_texts(documents: DataFrame, tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]], marked: np.ndarray, key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
-    """Per document: ``doc_id``, ``lang`` and the three measures, null without a word."""
+    """Per document: ``doc_id``, ``lang``, the three measures, null without a word, and ``n_words``."""
     shared = documents.sparkSession.sparkContext.broadcast((tables, marked))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +167,7 @@ def score_texts(documents: DataFrame, tables: dict[tuple[str, int], tuple[np.nda
         maybe = np.zeros(1 << 22, bool)  # most words are told apart by their first bits
         maybe[(marked >> np.uint64(42)).astype(np.int64)] = True
         for batch in batches:
-            whole, odd, marks = [], [], []
+            whole, odd, marks, sizes = [], [], [], []
             for _, _, data, offsets in text_slices(batch.column(2)):
                 bits = np.concatenate([[0.0], np.cumsum(surprise(data, offsets, tables, order), dtype=np.float64)])
                 starts, ends, counts, words = text_words(data, offsets, hasher)
@@ -180,11 +183,12 @@ def score_texts(documents: DataFrame, tables: dict[tuple[str, int], tuple[np.nda
                 whole.append(np.where(some, 2 ** per_byte, np.nan))
                 odd.append(highest)
                 marks.append(np.where(some, np.bincount(row, minlength=len(counts)), np.nan))
-            flat = [pa.array(np.concatenate([*x, np.zeros(0)]), from_pandas=True) for x in (whole, odd, marks)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *flat], names=["doc_id", "lang", *MEASURES])
+                sizes.append(counts)
+            flat = [pa.array(np.concatenate([*x, np.zeros(0)]), from_pandas=True) for x in (whole, odd, marks, sizes)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *flat], names=["doc_id", "lang", *MEASURES, "n_words"])
 
     rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(group).cast("string").alias("lang"), F.col(text).alias("text"))
-    return rows.mapInArrow(work, "doc_id long, lang string, " + ", ".join(f"{x} double" for x in MEASURES))
+    return rows.mapInArrow(work, "doc_id long, lang string, " + ", ".join(f"{x} double" for x in (*MEASURES, "n_words")))
 
 
 def language_limits(sound: DataFrame, quantile: float) -> DataFrame:
@@ -195,22 +199,42 @@ def language_limits(sound: DataFrame, quantile: float) -> DataFrame:
     has the language's mean plus the quantile of all documents' distances from their
     language's mean, widened as the mean of few documents is itself uncertain.
     """
-    own = sound.groupBy("lang").agg(F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in MEASURES],
-                                    *[F.percentile_approx(c, quantile, 10_000).alias(f"own_{c}") for c in MEASURES])
+    own = sound.groupBy("lang").agg(F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in LIMITED],
+                                    *[F.percentile_approx(c, quantile, 10_000).alias(f"own_{c}") for c in LIMITED])
     apart = sound.join(F.broadcast(own.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang"))).agg(
-        *[F.percentile_approx(F.col(c) - F.col(f"mean_{c}"), quantile, 10_000).alias(f"apart_{c}") for c in MEASURES])
+        *[F.percentile_approx(F.col(c) - F.col(f"mean_{c}"), quantile, 10_000).alias(f"apart_{c}") for c in LIMITED])
     above = F.col("n") * (1 - quantile)
     share = above / (above + 1)
     return own.crossJoin(F.broadcast(apart)).select("lang", *[
-        (share * F.col(f"own_{c}") + (1 - share) * (F.col(f"mean_{c}") + F.col(f"apart_{c}") * F.sqrt(1 + 1 / F.col("n")))).alias(f"most_{c}") for c in MEASURES])
+        (share * F.col(f"own_{c}") + (1 - share) * (F.col(f"mean_{c}") + F.col(f"apart_{c}") * F.sqrt(1 + 1 / F.col("n")))).alias(f"most_{c}") for c in LIMITED])
+
+
+def mark_surprise(marks: Column, expected: Column) -> Column:
+    """How unlikely so many marked words or more are where ``expected`` are usual, as a negative logarithm (Poisson)."""
+    start = F.struct(F.exp(-expected).alias("term"), F.lit(0.0).alias("below"))
+    fewer = F.aggregate(F.sequence(F.lit(1), marks.cast("int")), start, lambda x, k: F.struct(
+        (x["term"] * expected / k).alias("term"), (x["below"] + x["term"]).alias("below")), lambda x: x["below"])
+    return F.when(marks > 0, -F.log(F.greatest(1 - fewer, F.lit(1e-15)))).otherwise(F.lit(0.0))
+
+
+def with_mark_surprise(scores: DataFrame, sound: DataFrame) -> DataFrame:
+    """``scores`` with ``surprise``, that of their marked words given how many the trusted texts of the language have.
+
+    A language's rate starts from that of all languages, as if one marked word had been seen at that rate.
+    """
+    rate = F.broadcast(sound.agg(((F.coalesce(F.sum("marked_words"), F.lit(0)) + 1) / (F.coalesce(F.sum("n_words"), F.lit(0)) + 1)).alias("rate")))
+    seen = F.broadcast(sound.groupBy(F.col("lang").alias("_lang")).agg(F.sum("marked_words").alias("marks"), F.sum("n_words").alias("words")))
+    own = (F.coalesce("marks", F.lit(0)) + 1) / (F.coalesce("words", F.lit(0)) + 1 / F.col("rate"))
+    joined = scores.join(seen, F.col("lang").eqNullSafe(F.col("_lang")), "left").crossJoin(rate)
+    return joined.select(*scores.columns, mark_surprise(F.col("marked_words"), own * F.col("n_words")).alias("surprise"))
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, order: int = ORDER) -> DataFrame:
     """One row per document: ``doc_id``, ``lang``, the three measures and ``kept``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1). A document is kept if
-    no measure is above its language's limit. Languages without held-out documents,
-    null among them, take the limit over all languages. Documents without words
+    no measure is above its language's limit, and its marked words are not more than chance brings to
+    its length. Languages without held-out documents, null among them, take the limit over all languages. Documents without words
     are rejected. Without any trusted text nothing can be judged, and all others are kept.
     """
     labelled = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"), F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False)).alias("trusted"))
@@ -227,11 +251,13 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUA
     scores = materialize(score_texts(documents, model_tables(model, order), marked, order=order), "text-scores")
 
     sound = scores.join(labelled.where("trusted").where(held_out), "doc_id", "left_semi")
+    scores, sound = with_mark_surprise(scores, sound), with_mark_surprise(sound, sound)
     by_language = language_limits(sound, quantile)
-    overall = sound.agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"any_{c}") for c in MEASURES])
+    usual = F.greatest(F.percentile_approx("surprise", quantile, 10_000), F.lit(-math.log(max(1 - quantile, 1e-15))))
+    overall = sound.agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"any_{c}") for c in LIMITED], F.when(F.count("*") > 0, usual).alias("usual"))
     judged = scores.join(by_language.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang"), "left").join(F.broadcast(overall))
-    kept = F.col("perplexity").isNotNull()
-    for c in MEASURES:
+    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("surprise") <= F.col("usual"), F.lit(True))
+    for c in LIMITED:
         kept = kept & F.coalesce(F.col(c) <= F.coalesce(f"most_{c}", f"any_{c}"), F.lit(True))
     return judged.select("doc_id", "lang", *MEASURES, kept.alias("kept"))
 

@@ -322,6 +322,16 @@ def test_few_documents_do_not_set_a_limit_alone(spark):
     assert np.mean(lost) < 0.04
 
 
+def test_marked_words_count_by_length(spark):
+    # Made-up measures: clean text has one marked word in 10,000.
+    draw = np.random.default_rng(2)
+    schema = "doc_id long, lang string, marked_words double, n_words double"
+    sound = spark.createDataFrame([(k, "en", float(draw.poisson(n / 10_000)), float(n)) for k, n in enumerate(draw.integers(50, 2000, 2000).tolist())], schema)
+    asked = [(1, "en", 4.0, 20_000.0), (2, "en", 14.0, 100_000.0), (3, None, 3.0, 20_000.0), (4, "en", 1.0, 60.0), (5, "en", 3.0, 900.0), (6, "en", 0.0, 60.0)]
+    got = by_id(text_quality.with_mark_surprise(spark.createDataFrame(asked, schema), sound))
+    assert {k for k, r in got.items() if r["surprise"] > -np.log(0.01)} == {4, 5}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
