@@ -13,7 +13,9 @@ anywhere else, in another document or the same one. All whole texts count.
 4. The repeated windows of each run are cut out of every document that has it.
 
 A task holds all distinct runs of one anchor, a few hundred bytes each, and at
-least ``BATCH_BYTES`` of runs; exact copies never add to that.
+least ``BATCH_BYTES`` of runs; exact copies never add to that. Anchors with more than
+``GROUP_BYTES`` of distinct runs are not brought together: the hashes of their single windows are
+counted instead, which Spark deals out over all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,7 @@ from taxilens.session import materialize, table_path
 LENGTH = 400
 ANCHOR_BYTES = 128
 BATCH_BYTES = 2 << 20
+GROUP_BYTES = 4 << 20
 RUN_SCHEMA = "doc long, start int, windows int, anchor long, content long, twice boolean"
 
 
@@ -87,7 +90,7 @@ def anchored_runs(documents: DataFrame, length: int) -> DataFrame:
 
 def run_texts(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of each run, read from the document named beside it."""
-    places = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor", "content")).alias("runs"))
+    places = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "wide")).alias("runs"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,11 +98,11 @@ def run_texts(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 data, wanted = text.as_py().encode(), wanted.as_py()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([x["anchor"] for x in wanted], pa.int64()), pa.array([x["content"] for x in wanted], pa.int64()),
-                    pa.array([data[x["start"]:x["start"] + x["windows"] + length - 1] for x in wanted], pa.binary())],
-                    names=["anchor", "content", "bytes"])
+                    pa.array([data[x["start"]:x["start"] + x["windows"] + length - 1] for x in wanted], pa.binary()),
+                    pa.array([x["wide"] for x in wanted], pa.bool_())], names=["anchor", "content", "bytes", "wide"])
 
     texts = documents.dropDuplicates(["doc"]).join(places, "doc").select("text", "runs")
-    return texts.mapInArrow(work, "anchor long, content long, bytes binary")
+    return texts.mapInArrow(work, "anchor long, content long, bytes binary, wide boolean")
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -130,19 +133,41 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         if pieces:
             yield search(contents, pieces)
 
-    ordered = texts.repartition("anchor").sortWithinPartitions("anchor")
+    ordered = texts.select("anchor", "content", "bytes").repartition("anchor").sortWithinPartitions("anchor")
     return ordered.mapInArrow(work, "content long, low int, high int")
 
 
+def counted_windows(texts: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_windows`` gives, from the hash of every single window."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in batches:
+            for content, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                data = np.frombuffer(value.as_py(), np.uint8)
+                at = np.arange(len(data) - length + 1)
+                hashes = hasher.spans(hasher.prefix(data), at, at + length)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), content, np.int64)), pa.array(at.astype(np.int32))],
+                                                 names=["window", "content", "at"])
+
+    windows = texts.select("content", "bytes").mapInArrow(work, "window long, content long, at int")
+    again = materialize(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    found = windows.join(again.hint("merge"), "window")
+    stretch = F.col("at") - F.row_number().over(Window.partitionBy("content").orderBy("at"))
+    return found.select("content", "at", stretch.alias("stretch")).groupBy("content", "stretch").agg(
+        F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("stretch")
+
+
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """Per ``doc`` the sorted byte ranges that repeat; ranges may overlap. ``documents``: ``doc`` and ``text``."""
     runs = materialize(anchored_runs(documents, length), "anchored-runs")
     kinds = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows", "twice")).alias("place"))
-    again = kinds.groupBy("anchor").agg(F.sum("copies").alias("total"), F.max("place.twice").alias("twice"), F.count("*").alias("kinds"))
+    again = kinds.groupBy("anchor").agg(F.sum("copies").alias("total"), F.max("place.twice").alias("twice"), F.count("*").alias("kinds"),
+                                        (F.sum(F.col("place.windows") + length - 1) > GROUP_BYTES).alias("wide"))
     again = again.where("total > 1 or twice").drop("twice")
-    found = materialize(kinds.join(again, "anchor").select("anchor", "content", "copies", "kinds", "place.*"), "repeated-anchors")
+    found = materialize(kinds.join(again, "anchor").select("anchor", "content", "copies", "kinds", "wide", "place.*"), "repeated-anchors")
     whole = found.where("copies > 1").select("content", F.lit(0).alias("low"), F.col("windows").alias("high"))
-    parts = repeated_windows(run_texts(documents, found.where("kinds > 1 or copies = 1"), length), length)
+    texts = materialize(run_texts(documents, found.where("kinds > 1 or copies = 1"), length), "run-texts")
+    parts = repeated_windows(texts.where("not wide"), length).unionByName(counted_windows(texts.where("wide"), length))
     spans = runs.join(whole.unionByName(parts), "content").select(
         "doc", F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length - 1).alias("end")).alias("span"))
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans"))

@@ -145,7 +145,9 @@ def test_repeated_starts_equal_brute_force(length):
         assert repeated_starts(symbols, length).tolist() == want
 
 
-def test_removed_bytes_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("group_bytes", [4 << 20, 1000])
+def test_removed_bytes_equal_brute_force(documents, texts, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
     length, counts = repeated_passages.LENGTH, Counter()
     data = {k: (t or "").encode() for k, t in texts.items()}
     for text in data.values():
