@@ -6,6 +6,8 @@ Everything is a built-in column expression or an aggregation. Two parts:
 - ``line_depletion`` hashes normalised lines, counts the distinct documents of
   a host that hold each line, and tells which share of a document's words is
   left when lines above the limit are removed.
+
+``apply_line_rules`` joins both, and gives the texts without these lines.
 """
 
 from __future__ import annotations
@@ -76,8 +78,13 @@ def base_measures(documents: DataFrame, min_words: int = 50, max_repeat_percent:
     return measured.withColumn("base_failed", failed)
 
 
+def plain_line(line: Column) -> Column:
+    """A line in lower case with white space collapsed, as lines are compared."""
+    return F.trim(F.regexp_replace(F.lower(line), f"{SPACE}+", " "))
+
+
 def line_depletion(documents: DataFrame, host: str = "source", max_documents: int = 100) -> DataFrame:
-    """Per ``doc_id``: ``line_words`` and ``common_words``, the words in lines above the limit.
+    """Per ``doc_id``: ``line_words``, ``common_words``, the words in lines above the limit, and ``common_lines``, their hashes.
 
     Lines are compared in lower case with white space collapsed. A line is
     common when more than ``max_documents`` distinct documents of one host
@@ -85,8 +92,7 @@ def line_depletion(documents: DataFrame, host: str = "source", max_documents: in
     """
     line = F.explode(F.split("text", "\n"))
     lines = documents.select("doc_id", F.col(host).alias("host"), line.alias("line"))
-    norm = F.trim(F.regexp_replace(F.lower("line"), f"{SPACE}+", " "))
-    lines = lines.select("doc_id", "host", norm.alias("line")).where(F.length("line") > 0)
+    lines = lines.select("doc_id", "host", plain_line(F.col("line")).alias("line")).where(F.length("line") > 0)
     lines = lines.select("doc_id", "host", F.xxhash64("line").alias("line"),
                          (1 + F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))).alias("words"))
     held = lines.groupBy("host", "line", "doc_id").agg(F.sum("words").alias("words"))
@@ -95,11 +101,12 @@ def line_depletion(documents: DataFrame, host: str = "source", max_documents: in
     marked = held.join(common, held["host"].eqNullSafe(common["common_host"]) & (held["line"] == common["common_line"]), "left")
     return marked.groupBy("doc_id").agg(
         F.sum("words").alias("line_words"),
-        F.sum(F.when(F.col("common_line").isNotNull(), F.col("words")).otherwise(0)).alias("common_words"))
+        F.sum(F.when(F.col("common_line").isNotNull(), F.col("words")).otherwise(0)).alias("common_words"),
+        F.collect_set("common_line").alias("common_lines"))
 
 
 def apply_line_rules(documents: DataFrame, host: str = "source", max_documents: int = 100, min_left_percent: int = 30) -> DataFrame:
-    """``documents`` with all measures, ``common_words`` and the verdict ``kept``.
+    """``documents`` with all measures, ``common_words``, the verdict ``kept`` and ``left_text``, the text without common lines.
 
     A document is rejected if it fails the base rules, or if less than
     ``min_left_percent`` of its words are left without common lines.
@@ -107,7 +114,9 @@ def apply_line_rules(documents: DataFrame, host: str = "source", max_documents:
     lines = line_depletion(documents, host, max_documents)
     judged = base_measures(documents).join(lines, "doc_id", "left")
     left = F.coalesce(100 * (F.col("line_words") - F.col("common_words")) >= min_left_percent * F.col("line_words"), F.lit(True))
-    return judged.withColumns({"common_words": F.coalesce("common_words", F.lit(0)), "kept": ~F.col("base_failed") & left}).drop("line_words")
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common_lines", F.xxhash64(plain_line(line))))
+    judged = judged.withColumn("left_text", F.when(F.size("common_lines") > 0, F.array_join(rest, "\n")).otherwise(F.col("text")))
+    return judged.withColumns({"common_words": F.coalesce("common_words", F.lit(0)), "kept": ~F.col("base_failed") & left}).drop("line_words", "common_lines")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

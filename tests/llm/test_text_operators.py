@@ -85,8 +85,10 @@ def test_documents_of_common_lines_are_rejected(spark):
     rows = [(k, f"{own[k]}\n{own[k][::-1]}\n{footer}", None, "host") for k in range(15)] + [(k, footer + "\n" + footer.upper() + " x", None, "host") for k in range(15, 30)]
     got = by_id(line_rules.apply_line_rules(spark.createDataFrame(rows, DOCUMENTS), max_documents=10))
     assert all(got[k]["kept"] and got[k]["common_words"] == 70 for k in range(15))
+    assert all(got[k]["left_text"] == f"{own[k]}\n{own[k][::-1]}" for k in range(15))
+    assert all(got[k]["left_text"] == "" for k in range(15, 30))
     elsewhere = by_id(line_rules.apply_line_rules(spark.createDataFrame([(k, t, g, f"host {k}") for k, t, g, _ in rows], DOCUMENTS), max_documents=10))
-    assert all(r["common_words"] == 0 for r in elsewhere.values())
+    assert all(r["common_words"] == 0 and r["left_text"] == r["text"] for r in elsewhere.values())
 
 
 def linked_groups(texts: dict[int, str | None]) -> tuple[dict[int, int], dict[int, int]]:
