@@ -5,7 +5,7 @@ An item leaks into a document if some passage of the document is within
 
 1. Every word position starts a window for each band of item lengths. A
    passage within the allowed edits still holds most of the item's word pairs,
-   so windows with too few pairs that any item has are left out. This loses nothing.
+   so windows with fewer pairs than any item of the band needs are left out. This loses nothing.
 2. The remaining windows and the items are embedded by random walks: at each
    step the walk writes the current word, and a random bit of that word says
    whether to move on. After an edit two walks soon meet again, so few edits mean
@@ -14,6 +14,8 @@ An item leaks into a document if some passage of the document is within
    are candidates. The number of repetitions follows from the target recall.
 4. Candidates are aligned word by word, exactly.
 
+Items of fewer than ``MIN_WORDS`` words are only looked up as they stand.
+
 Items go to the workers in blocks of bounded size, each compared with all documents.
 """
 
@@ -48,6 +50,7 @@ class Band:
 
     shortest: int
     longest: int
+    needed: int  # word pairs that are left of any item at the edit limit
     items: list[int] = field(default_factory=list)
     tables: list[tuple[np.ndarray, dict[int, list[int]]]] = field(default_factory=list)
 
@@ -100,13 +103,18 @@ class Matcher:
         for _, words, offsets in text_words(pa.array([t for _, t in items], pa.string()), self.hasher):
             self.words += [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         self.pairs = np.zeros(1 << PAIR_BITS, bool)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         bands: dict[int, Band] = {}
         for number, words in enumerate(self.words):
             if len(words) < MIN_WORDS:
+                if len(words):
+                    self.short[len(words)][int(self._phrases(words, len(words))[0])].append(number)
                 continue
             self.pairs[self._pairs(words)] = True
             size = int(math.log(len(words), 1.25))
-            band = bands.setdefault(size, Band(len(words), len(words)))
+            needed = len(words) - 1 - 2 * edits_allowed(len(words), percent)
+            band = bands.setdefault(size, Band(len(words), len(words), needed))
+            band.needed = min(band.needed, needed)
             band.shortest, band.longest = min(band.shortest, len(words)), max(band.longest, len(words))
             band.items.append(number)
         self.bands = list(bands.values())
@@ -126,8 +134,29 @@ class Matcher:
     def _pairs(words: np.ndarray) -> np.ndarray:
         return (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
+    @staticmethod
+    def _phrases(words: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of each ``size`` successive words."""
+        count = max(len(words) - size + 1, 0)
+        out = np.zeros(count, np.uint64)
+        for k in range(size):
+            out = mix(out * np.uint64(3) + words[k:k + count])
+        return out
+
+    def _find_short(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first place of each short item in each row."""
+        for size, table in self.short.items():
+            phrases, done = self._phrases(words, size), set()
+            for at in np.flatnonzero(np.isin(phrases, np.fromiter(table, np.uint64, len(table)))).tolist():
+                row = int(np.searchsorted(offsets, at, side="right")) - 1
+                for number in table[int(phrases[at])] if at + size <= offsets[row + 1] else []:
+                    if (row, number) not in done:
+                        done.add((row, number))
+                        yield row, number, 0, at - int(offsets[row]), at + size - int(offsets[row])
+
     def find(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item number, edits, first word and end word of the best match of each item in each row."""
+        yield from self._find_short(words, offsets)
         if len(words) < MIN_WORDS // 2:
             return
         known = np.zeros(len(words) + 1, np.int32)
@@ -136,9 +165,8 @@ class Matcher:
         candidates: dict[tuple[int, int], set[int]] = defaultdict(set)
         for band in self.bands:
             edits = edits_allowed(band.longest, self.percent)
-            needed = band.shortest - 1 - 2 * edits_allowed(band.shortest, self.percent)
             reach = np.minimum(np.arange(len(words)) + band.longest + edits, len(words))
-            begins = np.flatnonzero(known[reach] - known[:-1] >= needed)
+            begins = np.flatnonzero(known[reach] - known[:-1] >= band.needed)
             rows = np.searchsorted(offsets, begins, side="right") - 1
             for repetition, (steps, table) in enumerate(band.tables if len(begins) else []):
                 samples = walk_samples(words, begins, offsets[rows + 1], repetition, steps.tolist())
@@ -173,8 +201,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text
     """One row for each item found in each document: ``doc_id``, ``item_id``, ``edits``, ``first_word``, ``end_word``.
 
     The range of words is that of the best match. Words are compared with A-Z
-    in lower case. Items with fewer than 8 words are too common to tell a leak
-    and have no result, nor have null texts. Equal rows are each reported.
+    in lower case. Items with fewer than 8 words count only where they stand
+    unchanged. Null texts and items without words have no result. Equal rows are each reported.
     """
     named = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text is not null")
     passages = items.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("text")).where("text is not null").distinct()

@@ -224,6 +224,17 @@ def test_edited_benchmark_items_are_found():
     assert len(hits) >= 0.97 * len(asked)
 
 
+def test_short_and_rounded_items_are_found():
+    rng = random.Random(13)
+    short, long = words(rng, 5), [f"w{k}" for k in range(20)]
+    changed = ["new" if k % 5 == 2 else w for k, w in enumerate(long)]
+    matcher = benchmark_leaks.Matcher([(1, " ".join(short)), (2, " ".join(long)), (3, " ".join(f"v{k}" for k in range(19)))], 20, 0.9999)
+    asked = ["x y " + " ".join(short).upper() + " z", " ".join(short[:3]), " ".join(short[3:]), "x " * 30 + " ".join(changed) + " y" * 30]
+    hits = {(first + row, matcher.keys[item], *rest) for first, found, offsets in benchmark_leaks.text_words(pa.array(asked), matcher.hasher)
+            for row, item, *rest in matcher.find(found, offsets)}
+    assert {h[:3] for h in hits} == {(0, 1, 0), (3, 2, 4)} and (0, 1, 0, 2, 7) in hits
+
+
 def test_leaks_of_odd_tables(spark, documents, texts):
     items = spark.createDataFrame([(1, " ".join(texts[3].split()[:20])), (2, None), (3, ""), (4, "too short")], "item_id long, text string")
     got = benchmark_leaks.find_leaks(documents, items).collect()
