@@ -44,9 +44,12 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and how many words each text has."""
-    solid = np.ones(len(data) + 1, bool)
-    solid[:-1] = (data != 32) & ((data < 9) | (data > 13))
-    solid[-1] = False
+    return run_bounds((data != 32) & ((data < 9) | (data > 13)), offsets)
+
+
+def run_bounds(chosen: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of chosen bytes inside a text, and how many runs each text has."""
+    solid = np.append(chosen, False)
     begins = solid[:-1].copy()
     begins[1:] &= ~solid[:-2]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
