@@ -36,18 +36,40 @@ JOINED_BYTES = 1 << 17
 PROBES = ("a b", "It's  3 pm\n\n(ok) \t<x>", "é ñ, ß é ́x", "12 34")
 
 
+class WordPlaces(dict):
+    """Numbers words in order of appearance; ``new`` lists those not seen before."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordCoder:
-    """Token ids of texts, put together from those of their words, which are remembered up to a bound."""
+    """Token ids of texts, put together from those of their words, which are remembered up to a bound.
+
+    Where the tokenizer never joins a letter with the mark after it, a word and its final mark count as two words.
+    """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        splitter = self.tokenizer.pre_tokenizer
+        added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = np.zeros(256, bool)
+        for mark in ".,;:!?" if splitter else "":
+            apart = [part[1] for part in splitter.pre_tokenize_str(f"ab{mark}")] == [(0, 2), (2, 3)]
+            self.marks[ord(mark)] = apart and not any(mark in x for x in added)
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = WordPlaces()
         self.starts, self.ids, self.size = np.zeros(1, np.int64), np.zeros(0, "<u4"), 0
 
     def plain(self, text: str) -> list[int]:
@@ -62,30 +84,36 @@ class WordCoder:
             while end < len(words) and (end == first or size < JOINED_BYTES):
                 size += len(words[end])
                 end += 1
-            chunk = [w.decode() for w in words[first:end]]
-            coded = self.tokenizer.encode(" ".join(chunk), add_special_tokens=False)
-            begins = np.cumsum([0, *(len(w) + 1 for w in chunk)])
-            at = np.fromiter((a for a, _ in coded.offsets), np.int64, len(coded))
+            text = b" ".join(words[first:end]).decode()
+            coded = self.tokenizer.encode(text, add_special_tokens=False)
+            chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            at = np.array([x[0] for x in coded.offsets], np.int64)
             ids.append(np.array(coded.ids, "<u4"))
-            starts.append(np.searchsorted(at, begins[1:]) + starts[-1][-1])
+            starts.append(np.searchsorted(at, np.append(np.flatnonzero(chars == 32), len(chars))) + starts[-1][-1])
             first, self.size = end, self.size + size
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.starts, self.ids = np.concatenate(starts), np.concatenate(ids)
 
-    def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, given as lists of words, one after another, and where each text ends."""
-        words = [w for text in texts for w in text]
-        found = list(map(self.places.get, words))
-        if None in found:
-            if len(self.places) > KNOWN_WORDS or self.size > KNOWN_BYTES:
-                self._forget()
-            self._learn([w for w in dict.fromkeys(words) if w not in self.places])
-            found = list(map(self.places.__getitem__, words))
-        place = np.array(found, np.int64)
-        sizes = self.starts[place + 1] - self.starts[place]
-        ends = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.repeat(self.starts[place] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.cumsum([len(x) for x in texts], dtype=np.int64)]
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text ends; texts are given as in ``text_slices``."""
+        letter = (data[:-1] | 32) - 97 < 26
+        cuts = np.flatnonzero(letter & self.marks[data[1:]]) + 1
+        offsets = offsets + np.searchsorted(cuts, offsets)
+        joined = np.insert(data, cuts, 32).tobytes()
+        if len(self.places) > KNOWN_WORDS or self.size > KNOWN_BYTES:
+            self._forget()
+        words, ends = [], [0]
+        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            words += joined[begin:end].split()
+            ends.append(len(words))
+        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        if self.places.new:
+            self._learn(self.places.new)
+            self.places.new = []
+        begins = self.starts[place]
+        sizes = self.starts[place + 1] - begins
+        stops = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(begins - stops[:-1], sizes) + np.arange(stops[-1])]
+        return ids, stops[ends[1:]]
 
 
 @functools.lru_cache(maxsize=1)
@@ -194,8 +222,7 @@ def pack_texts(documents: DataFrame, definition: str, size: int, end_id: int | N
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for first, last, data, offsets in text_slices(batch.column(1)):
-                joined = data.tobytes()
-                ids, ends = coder.encode([joined[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
+                ids, ends = coder.encode(data, offsets)
                 flat, begin = ids.tobytes(), 0
                 for doc, stop in zip(keys[first:last], (ends * ID_BYTES).tolist(), strict=True):
                     own = flat[begin:stop] + end
