@@ -1,7 +1,7 @@
 """Runnable jobs: each reads the tables of a data folder and returns a result.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the input
-tables as Parquet (taxi_trips, vendor_lookup, payment_lookup_lines,
+tables as Parquet (taxi_trips, vendor_lookup, payment_lookup_lines, trip_feed_lines,
 topic_records). Jobs pin the session to UTC, because every calendar rule in
 the library is a UTC rule. Jobs whose purpose is to write a table write it to
 a fresh folder under the session's checkpoint directory and return the
@@ -11,11 +11,13 @@ written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilens.operators import spatial
 from taxilens.operators.running import with_arrival
 from taxilens.operators.stats import size_audit
-from taxilens.plans import analyses, locations, metrics, points, quality, report, series, tips_model, topics
+from taxilens.plans import (analyses, fare_model, feeds, fleet, locations, metrics, points, quality, report, series, summaries,
+                            tips_model, topics, yearly)
 from taxilens.plans.views import register_views
 from taxilens.plans.trips import YEAR_PARTITION, payment_lookup, type_trips, write_trip_table
 from taxilens.session import fresh_dir, materialize, path_exists, use_utc
@@ -73,6 +75,32 @@ def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).drop(YEAR_PARTITION)
 
 
+def _load_feeds(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load feed lines into a new trip table and a quarantine table, and read both."""
+    use_utc(spark)
+    root = fresh_dir(spark, "feed_load")
+    feeds.load_feed_lines(lines, f"{root}/trips", f"{root}/rejected")
+    return spark.read.schema(feeds.LOADED_SCHEMA).parquet(f"{root}/trips"), spark.read.schema(feeds.REJECTED_SCHEMA).parquet(f"{root}/rejected")
+
+
+def trip_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the yearly feeds line by line, bad lines set aside, and report what each feed brought."""
+    return feeds.feed_load_report(*_load_feeds(spark, tables.read_feed_lines(spark, folder)))
+
+
+def trip_year_reload(spark: SparkSession, folder: str, feed: str = "trips-2010", year: int = 2010) -> DataFrame:
+    """Load the trips, then replace one year of the table by the trips of a corrected feed."""
+    path = fresh_dir(spark, "trips")
+    write_trip_table(_trips(spark, folder), path, by_year=True)
+    corrected, _ = _load_feeds(spark, tables.read_feed_lines(spark, folder).where(F.col("feed") == feed))
+    return feeds.reload_year(spark, path, corrected, year)
+
+
+def feed_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Unite the feeds in one table with every field that any of them has, and report each feed's share."""
+    return feeds.merge_feeds(tables.read_feed_lines(spark, folder), fresh_dir(spark, "united_feeds"))
+
+
 def load_vendor_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_vendor_table(spark, folder)
 
@@ -124,6 +152,11 @@ def yearly_trip_locations(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.yearly_trip_locations(_trips(spark, folder))
 
 
+def yearly_trip_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The core questions for every year, from the typed trip table written once."""
+    return yearly.yearly_trip_answers(load_trips(spark, folder), tables.read_vendor_table(spark, folder), _payment(spark, folder))
+
+
 # --- the year's points and the map -----------------------------------------
 
 def _year_points(spark: SparkSession, folder: str, year: int = 2010) -> DataFrame:
@@ -218,6 +251,12 @@ def trip_distance_density(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.trip_distance_density(_trips(spark, folder))
 
 
+def trip_quantile_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write small daily summaries of the trip measures, and answer every month and year from them."""
+    stored = materialize(summaries.daily_summaries(_trips(spark, folder)), "daily_summaries")
+    return summaries.period_quantiles(stored, summaries.month_and_year())
+
+
 # --- series and distributions --------------------------------------------------
 
 def trips_by_dropoff_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +318,19 @@ def pickup_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return points.pickup_hotspot_clusters(tables.read_raw_trips(spark, folder))
 
 
+def adaptive_pickup_map(spark: SparkSession, folder: str) -> DataFrame:
+    return points.adaptive_pickup_map(tables.read_raw_trips(spark, folder))
+
+
+def places_shared_by_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a summary of each year's places, and compare all years by these."""
+    return summaries.places_shared_by_years(materialize(summaries.yearly_places(_trips(spark, folder)), "yearly_places"))
+
+
+def taxis_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.taxis_under_way(_trips(spark, folder))
+
+
 # --- data quality ----------------------------------------------------------------------
 
 def unknown_vendor_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,6 +358,13 @@ def negative_duration_trips(spark: SparkSession, folder: str) -> DataFrame:
     return quality.negative_duration_trips(_trips(spark, folder))
 
 
+def metered_distance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the trips metered shorter than the straight line, and count them per vendor."""
+    measured = quality.with_straight_line(tables.read_raw_trips(spark, folder))
+    write_table(measured.where(quality.metered_too_short()), fresh_dir(spark, "short_trips"))
+    return quality.metered_distance_check(measured)
+
+
 def timestamp_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return quality.timestamp_parse_failures(tables.read_raw_trips(spark, folder))
 
@@ -482,6 +541,10 @@ def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return tips_model.tip_given_classifier(_trips(spark, folder), _payment(spark, folder))
 
 
+def fare_estimator(spark: SparkSession, folder: str) -> DataFrame:
+    return fare_model.fare_estimator(_trips(spark, folder))
+
+
 def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch report into a fresh output root and return what it wrote."""
     return report.trip_report(spark, tables.read_raw_trips(spark, folder), tables.read_vendor_table(spark, folder),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.functions.geo import great_circle_miles
 from taxilens.functions.money import as_cents, exact_sum
 from taxilens.functions.timestamps import duration_seconds, parse_instant
 from taxilens.operators.lookup import known_keys
+from taxilens.operators.spatial import inside_area
 from taxilens.plans.oracle_sql import PAYMENT_CTE, TRIPS_CTE, parse_sql
+from taxilens.plans.points import CITY_LAT, CITY_LON
 from taxilens.schemas import MONEY_COLUMNS, TRIP_COLUMNS, TRIP_TEXT_COLUMNS
 
 
@@ -126,6 +129,27 @@ def trips_enriched(trips: DataFrame, vendors: DataFrame, payment: DataFrame) ->
                     "trip_distance", "payment_type", "payment_class", "tip_amount", "total_amount"))
 
 
+def with_straight_line(trips: DataFrame) -> DataFrame:
+    """Trips with a metered distance and both points in the city grid, and the ``straight_miles`` between these."""
+    inside = [inside_area(F.col(f"{kind}_latitude"), F.col(f"{kind}_longitude"), CITY_LAT, CITY_LON) for kind in ("pickup", "dropoff")]
+    known = F.col("trip_distance").isNotNull() & ~F.isnan("trip_distance")
+    return trips.where(known & inside[0] & inside[1]).withColumn(
+        "straight_miles", great_circle_miles("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"))
+
+
+def metered_too_short(slack_miles: float = 0.1) -> Column:
+    """Whether a trip was metered more than ``slack_miles`` shorter than the straight line."""
+    return F.col("straight_miles") - F.col("trip_distance") > F.lit(slack_miles)
+
+
+def metered_distance_check(measured: DataFrame) -> DataFrame:
+    """Per vendor code: measured trips, those metered too short, their share, and the miles they lack."""
+    short = metered_too_short()
+    lacking = F.when(short, F.col("straight_miles") - F.col("trip_distance")).otherwise(0.0)
+    return measured.groupBy("vendor_id").agg(F.count("*").alias("checked"), F.count_if(short).alias("short_trips"), F.sum(lacking).alias("missing_miles")).select(
+        "vendor_id", "checked", "short_trips", (F.col("short_trips") / F.col("checked")).alias("short_share"), "missing_miles")
+
+
 UNKNOWN_VENDOR_IDS_SQL = """SELECT t.vendor_id, count(*) AS trips,
        CAST(sum(CAST(t.total_amount AS DECIMAL(20,2))) AS DOUBLE) AS revenue
 FROM taxi_trips t WHERE t.vendor_id IS NULL
@@ -189,3 +213,14 @@ p AS (SELECT DISTINCT payment_type, payment_lookup FROM payment)
 SELECT t.vendor_id, v.name AS vendor_name, t.pickup_datetime, t.dropoff_datetime, t.passenger_count,
        t.trip_distance, t.payment_type, p.payment_lookup AS payment_class, t.tip_amount, t.total_amount
 FROM trips t LEFT JOIN v ON t.vendor_id = v.vendor_id LEFT JOIN p ON t.payment_type = p.payment_type"""
+
+METERED_DISTANCE_CHECK_SQL = """WITH t AS (
+  SELECT vendor_id, trip_distance, radians(pickup_latitude) AS a, radians(dropoff_latitude) AS b,
+         radians(dropoff_longitude - pickup_longitude) AS turn FROM taxi_trips
+  WHERE trip_distance IS NOT NULL AND NOT isnan(trip_distance)
+    AND pickup_latitude >= 40.5 AND pickup_latitude < 41.0 AND pickup_longitude >= -74.3 AND pickup_longitude < -73.7
+    AND dropoff_latitude >= 40.5 AND dropoff_latitude < 41.0 AND dropoff_longitude >= -74.3 AND dropoff_longitude < -73.7),
+m AS (SELECT vendor_id, 2 * 3958.8 * asin(sqrt(pow(sin((b - a) / 2), 2) + cos(a) * cos(b) * pow(sin(turn / 2), 2))) - trip_distance AS lacking FROM t)
+SELECT vendor_id, count(*) AS checked, count(*) FILTER (lacking > 0.1) AS short_trips,
+       count(*) FILTER (lacking > 0.1) / count(*) AS short_share, coalesce(sum(lacking) FILTER (lacking > 0.1), 0) AS missing_miles
+FROM m GROUP BY 1"""

@@ -12,6 +12,7 @@ TRIPS = "taxi_trips"
 VENDORS = "vendor_lookup"
 PAYMENT_LINES = "payment_lookup_lines"
 TOPIC_RECORDS = "topic_records"
+FEED_LINES = "trip_feed_lines"
 
 
 def read_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +34,11 @@ def read_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, PAYMENT_LINES))
 
 
+def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the yearly feeds as they arrived (arrival_no, feed, line_text)."""
+    return spark.read.schema("arrival_no bigint, feed string, line_text string").parquet(table_path(folder, FEED_LINES))
+
+
 def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records with the record schema of Spark's Kafka source."""
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(folder, TOPIC_RECORDS))
