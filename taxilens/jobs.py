@@ -23,6 +23,7 @@ from taxilens.plans.trips import YEAR_PARTITION, payment_lookup, type_trips, wri
 from taxilens.session import fresh_dir, materialize, path_exists, use_utc
 from taxilens.sources import tables
 from taxilens.sources.sinks import write_csv, write_table
+from taxilens.streaming import lateness
 from taxilens.streaming import sources as stream_sources
 from taxilens.streaming import topics as stream_topics
 from taxilens.streaming import trips as stream_trips
@@ -440,6 +441,14 @@ def topic_late_records(spark: SparkSession, folder: str) -> DataFrame:
     return topics.late_records(with_arrival(tables.read_topic_records(spark, folder)))
 
 
+def topic_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag late records in the order of the consumer's delivery log, and return the written flags."""
+    use_utc(spark)
+    root = fresh_dir(spark, "late_deliveries")
+    lateness.late_deliveries(lateness.read_delivery_stream(spark, folder, f"{tables.DELIVERY_LOG}.parquet"), f"{root}/records", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/records")
+
+
 def _topic_stream(spark: SparkSession, folder: str, topic_list: tuple[str, ...] | None) -> DataFrame:
     """Records of the listed topics as a stream, or of all topics for None."""
     use_utc(spark)

@@ -13,6 +13,7 @@ VENDORS = "vendor_lookup"
 PAYMENT_LINES = "payment_lookup_lines"
 TOPIC_RECORDS = "topic_records"
 FEED_LINES = "trip_feed_lines"
+DELIVERY_LOG = "topic_delivery_log"
 
 
 def read_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
