@@ -109,14 +109,16 @@ def apply_line_rules(documents: DataFrame, host: str = "source", max_documents:
     """``documents`` with all measures, ``common_words``, the verdict ``kept`` and ``left_text``, the text without common lines.
 
     A document is rejected if it fails the base rules, or if less than
-    ``min_left_percent`` of its words are left without common lines.
+    ``min_left_percent`` of its words are left without common lines. Repeated rows count as one document and each
+    get its verdict. Columns that have the name of a result are replaced, others stay.
     """
-    lines = line_depletion(documents, host, max_documents)
+    lines = line_depletion(documents, host, max_documents).withColumnsRenamed({c: f"_{c}" for c in ("line_words", "common_words", "common_lines")})
     judged = base_measures(documents).join(lines, "doc_id", "left")
-    left = F.coalesce(100 * (F.col("line_words") - F.col("common_words")) >= min_left_percent * F.col("line_words"), F.lit(True))
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common_lines", F.xxhash64(plain_line(line))))
-    judged = judged.withColumn("left_text", F.when(F.size("common_lines") > 0, F.array_join(rest, "\n")).otherwise(F.col("text")))
-    return judged.withColumns({"common_words": F.coalesce("common_words", F.lit(0)), "kept": ~F.col("base_failed") & left}).drop("line_words", "common_lines")
+    left = F.coalesce(100 * (F.col("_line_words") - F.col("_common_words")) >= min_left_percent * F.col("_line_words"), F.lit(True))
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_common_lines", F.xxhash64(plain_line(line))))
+    judged = judged.withColumn("left_text", F.when(F.size("_common_lines") > 0, F.array_join(rest, "\n")).otherwise(F.col("text")))
+    judged = judged.withColumns({"common_words": F.coalesce("_common_words", F.lit(0)), "kept": ~F.col("base_failed") & left})
+    return judged.drop("_line_words", "_common_words", "_common_lines")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ from taxilens.llm.suffix_intervals import repeated_starts
 from taxilens.session import materialize, table_path
 
 LENGTH = 400
+SHORT_LENGTH = 200  # about forty words
 ANCHOR_BYTES = 128
 BATCH_BYTES = 2 << 20
 GROUP_BYTES = 4 << 20
@@ -89,30 +90,34 @@ def anchored_runs(documents: DataFrame, length: int) -> DataFrame:
 
 
 def run_texts(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run, read from the document named beside it."""
+    """The bytes of each run, read from the document named beside it, and where it stands."""
     places = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "wide")).alias("runs"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(batch.column(0), batch.column(1), strict=True):
+            for text, wanted, doc in zip(batch.column(0), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 data, wanted = text.as_py().encode(), wanted.as_py()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([x["anchor"] for x in wanted], pa.int64()), pa.array([x["content"] for x in wanted], pa.int64()),
                     pa.array([data[x["start"]:x["start"] + x["windows"] + length - 1] for x in wanted], pa.binary()),
-                    pa.array([x["wide"] for x in wanted], pa.bool_())], names=["anchor", "content", "bytes", "wide"])
+                    pa.array([x["wide"] for x in wanted], pa.bool_()), pa.array([doc] * len(wanted), pa.int64()),
+                    pa.array([x["start"] for x in wanted], pa.int32())], names=["anchor", "content", "bytes", "wide", "doc", "start"])
 
-    texts = documents.dropDuplicates(["doc"]).join(places, "doc").select("text", "runs")
-    return texts.mapInArrow(work, "anchor long, content long, bytes binary, wide boolean")
+    texts = documents.dropDuplicates(["doc"]).join(places, "doc").select("text", "runs", "doc")
+    return texts.mapInArrow(work, "anchor long, content long, bytes binary, wide boolean, doc long, start int")
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges of repeated windows inside runs, ``low`` to ``high`` exclusive, compared within each anchor."""
+def repeated_windows(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Ranges of repeated windows inside runs, ``low`` to ``high`` exclusive, compared within each anchor.
+
+    With ``keep_first``, a window's first place by document and position is no repeat.
+    """
     def search(contents: list[int], pieces: list[bytes]) -> pa.RecordBatch:
         sizes = np.array([len(x) + 1 for x in pieces])
         symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.uint16) + 1
         ends = np.cumsum(sizes)
         symbols[ends - 1] = 0
-        marked = np.concatenate([[False], repeated_starts(symbols, length), [False]])
+        marked = np.concatenate([[False], repeated_starts(symbols, length, keep_first), [False]])
         low, high = np.flatnonzero(marked[1:] & ~marked[:-1]), np.flatnonzero(marked[:-1] & ~marked[1:])
         piece = np.searchsorted(ends, low, side="right")
         begin = (ends - sizes)[piece]
@@ -133,42 +138,52 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         if pieces:
             yield search(contents, pieces)
 
-    ordered = texts.select("anchor", "content", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    ordered = texts.select("anchor", "content", "bytes", "doc", "start").repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
     return ordered.mapInArrow(work, "content long, low int, high int")
 
 
-def counted_windows(texts: DataFrame, length: int) -> DataFrame:
+def counted_windows(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """What ``repeated_windows`` gives, from the hash of every single window."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
-            for content, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for content, value, doc, start in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 data = np.frombuffer(value.as_py(), np.uint8)
                 at = np.arange(len(data) - length + 1)
                 hashes = hasher.spans(hasher.prefix(data), at, at + length)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), content, np.int64)), pa.array(at.astype(np.int32))],
-                                                 names=["window", "content", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), content, np.int64)), pa.array(at.astype(np.int32)),
+                                                  pa.array(np.full(len(at), doc, np.int64)), pa.array((at + start).astype(np.int32))],
+                                                 names=["window", "content", "at", "doc", "place"])
 
-    windows = texts.select("content", "bytes").mapInArrow(work, "window long, content long, at int")
-    again = materialize(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    windows = texts.select("content", "bytes", "doc", "start").mapInArrow(work, "window long, content long, at int, doc long, place int")
+    counts = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first"))
+    again = materialize(counts.where("n > 1").select("window", "first"), "repeated-windows")
     found = windows.join(again.hint("merge"), "window")
+    if keep_first:
+        found = found.where(F.struct("doc", "place") != F.col("first"))
     stretch = F.col("at") - F.row_number().over(Window.partitionBy("content").orderBy("at"))
     return found.select("content", "at", stretch.alias("stretch")).groupBy("content", "stretch").agg(
         F.min("at").alias("low"), (F.max("at") + 1).alias("high")).drop("stretch")
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """Per ``doc`` the sorted byte ranges that repeat; ranges may overlap. ``documents``: ``doc`` and ``text``."""
+def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
+    """Per ``doc`` the sorted byte ranges that repeat; ranges may overlap. ``documents``: ``doc`` and ``text``.
+
+    With ``keep_first``, the first copy of every string of ``length`` bytes is no repeat: that in the document with the smallest number.
+    """
     runs = materialize(anchored_runs(documents, length), "anchored-runs")
     kinds = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows", "twice")).alias("place"))
     again = kinds.groupBy("anchor").agg(F.sum("copies").alias("total"), F.max("place.twice").alias("twice"), F.count("*").alias("kinds"),
                                         (F.sum(F.col("place.windows") + length - 1) > GROUP_BYTES).alias("wide"))
     again = again.where("total > 1 or twice").drop("twice")
     found = materialize(kinds.join(again, "anchor").select("anchor", "content", "copies", "kinds", "wide", "place.*"), "repeated-anchors")
-    whole = found.where("copies > 1").select("content", F.lit(0).alias("low"), F.col("windows").alias("high"))
+    whole = found.where("copies > 1").select("content", F.lit(0).alias("low"), F.col("windows").alias("high"), F.struct("doc", "start").alias("first"))
     texts = materialize(run_texts(documents, found.where("kinds > 1 or copies = 1"), length), "run-texts")
-    parts = repeated_windows(texts.where("not wide"), length).unionByName(counted_windows(texts.where("wide"), length))
-    spans = runs.join(whole.unionByName(parts), "content").select(
+    parts = repeated_windows(texts.where("not wide"), length, keep_first).unionByName(counted_windows(texts.where("wide"), length, keep_first))
+    again = runs.join(whole.unionByName(parts, allowMissingColumns=True), "content")
+    if keep_first:
+        again = again.where(F.col("first").isNull() | (F.struct("doc", "start") != F.col("first")))
+    spans = again.select(
         "doc", F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length - 1).alias("end")).alias("span"))
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
@@ -223,15 +238,15 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
-    """Pipeline stage: repeated passages go from the texts, whole characters at a time.
+def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str, length: int = SHORT_LENGTH) -> DataFrame:
+    """Pipeline stage: repeated passages go from all texts but the first that has them, whole characters at a time.
 
     Documents keep their columns; ``n_chars`` follows the text. A document that
     loses all its words goes.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).where("doc is not null")
-    spans = repeated_spans(texts, length)
-    rows = documents.join(spans, documents["doc_id"] == spans["doc"], "left").drop("doc")
+    spans = repeated_spans(texts, length, keep_first=True).select(F.col("doc").alias("_repeats_in"), F.col("spans").alias("_repeats"))
+    rows = documents.join(spans, documents["doc_id"] == spans["_repeats_in"], "left").drop("_repeats_in")
     names = documents.columns
     schema, place = T.StructType([*documents.schema.fields, T.StructField("_cut", T.BooleanType())]), names.index("text")
 

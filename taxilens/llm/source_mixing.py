@@ -8,7 +8,7 @@ How a mix is drawn:
 2. A source's documents fall into blocks by a hash of their id. The target,
    counted in passes over the source, says how often each block is drawn: every
    block once per whole pass, then blocks in hash order until the rest is
-   filled. The last block is taken document by document.
+   filled. The last block is taken document by document, from the shortest on.
 3. The drawn blocks are dealt to output shards by a splitting tree. A node
    ranks its blocks by a random key and sends the first half left, the rest
    right. The halves' block counts per source then follow the multivariate
@@ -75,8 +75,11 @@ def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: st
     takes; it is empty for documents left out. Null is a source of its own,
     and a null or empty text has size 0. Rows with equal keys are ordered by
     nothing else, so equal rows are taken together or not at all.
+    Columns that have the name of a result are replaced, others stay.
     """
-    named = documents.withColumns({"_source": F.col(source), "size": size,
+    named = documents.withColumn("size", size).drop(*{"source_size", "target", "draws"} - {source, key})
+    size = F.col("size")
+    named = named.withColumns({"_source": F.col(source),
                                    "_block": F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(blocks))})
     in_block = named.groupBy("_source", "_block").agg(F.sum("size").alias("block_size"))
     totals = in_block.groupBy(F.col("_source").alias("source")).agg(F.sum("block_size").alias("source_size"))
@@ -92,18 +95,17 @@ def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: st
     shard_lists = deal_blocks(draws, shards, seed).groupBy("source", "block").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("block_draws"))
     plan = planned.join(shard_lists, planned["_source"].eqNullSafe(shard_lists["source"]) & (planned["_block"] == shard_lists["block"]), "left")
-    plan = plan.select(F.col("_source").alias("plan_source"), F.col("_block").alias("plan_block"), "source_size", "target",
-                       "passes", "wanted", "block_size", "block_draws")
-    joined = named.join(plan, named["_source"].eqNullSafe(plan["plan_source"]) & (named["_block"] == plan["plan_block"]))
+    inner = {"_source": "_plan_source", "_block": "_plan_block", "passes": "_passes", "wanted": "_wanted", "block_size": "_block_size", "block_draws": "_block_draws"}
+    plan = plan.select(*[F.col(c).alias(name) for c, name in inner.items()], "source_size", "target")
+    joined = named.join(plan, named["_source"].eqNullSafe(plan["_plan_source"]) & (named["_block"] == plan["_plan_block"]))
 
-    edge = (F.col("wanted") > 0) & (F.col("wanted") < F.col("block_size"))
-    in_order = Window.partitionBy("_source", "_block").orderBy(F.xxhash64(key, F.lit(seed + 1)), key)
+    edge = (F.col("_wanted") > 0) & (F.col("_wanted") < F.col("_block_size"))
+    in_order = Window.partitionBy("_source", "_block").orderBy("size", F.xxhash64(key, F.lit(seed + 1)), key)  # short ones first, to come close
     before = F.sum(F.when(edge, F.col("size")).otherwise(0)).over(in_order) - F.col("size")
-    last = F.when(edge, before + F.col("size") / 2 <= F.col("wanted")).otherwise(F.col("wanted") > 0)
-    taken = (F.col("passes") + last.cast("int")).cast("int")
-    draws = F.slice(F.coalesce("block_draws", F.array().cast("array<int>")), F.lit(1), taken)
-    return joined.withColumn("draws", draws).drop(
-        "_source", "_block", "plan_source", "plan_block", "passes", "wanted", "block_size", "block_draws")
+    last = F.when(edge, before + F.col("size") / 2 <= F.col("_wanted")).otherwise(F.col("_wanted") > 0)
+    taken = (F.col("_passes") + last.cast("int")).cast("int")
+    draws = F.slice(F.coalesce("_block_draws", F.array().cast("array<int>")), F.lit(1), taken)
+    return joined.withColumn("draws", draws).drop("_source", "_block", *inner.values())
 
 
 def mix_sources(documents: DataFrame, size: Column, shards: int = 16, seed: int = 7, **options) -> DataFrame:

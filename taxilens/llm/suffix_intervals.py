@@ -82,8 +82,8 @@ class Extender:
         return low + shift, high + shift
 
 
-def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
-    """A mask of the positions whose next ``length`` symbols also start at another position.
+def repeated_starts(symbols: np.ndarray, length: int, later_only: bool = False) -> np.ndarray:
+    """A mask of the positions whose next ``length`` symbols also start at another position, or at an earlier one.
 
     ``symbols`` are whole numbers below 65,536. Symbol 0 separates texts: a
     position with a separator among its next ``length`` symbols is not marked.
@@ -107,7 +107,11 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
         if not len(high):
             break
     repeated = np.zeros(n, bool)
-    repeated[order] = ~met[:-1] | ~met[1:]
+    if later_only:
+        begins = np.flatnonzero(met[:-1])
+        repeated[order] = order > np.repeat(np.minimum.reduceat(order, begins), np.diff(np.append(begins, n)))
+    else:
+        repeated[order] = ~met[:-1] | ~met[1:]
     nearest = np.where(symbols == 0, np.arange(n), n)
     nearest = np.minimum.accumulate(nearest[::-1])[::-1]
     return (repeated & (nearest - np.arange(n) >= length))[:-1]

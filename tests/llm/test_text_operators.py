@@ -166,6 +166,49 @@ def test_removed_bytes_equal_brute_force(documents, texts, monkeypatch, group_by
         assert len(got[key]["removed"]) == int((np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+@pytest.mark.parametrize("group_bytes", [4 << 20, 1000])
+def test_first_copies_stay(spark, documents, texts, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
+    length, seen, want = 150, set(), {}
+    for key in sorted(texts):
+        data = (texts[key] or "").encode()
+        gone = np.zeros(len(data) + 1, int)
+        for k in range(len(data) - length + 1):
+            if data[k:k + length] in seen:
+                gone[k] += 1
+                gone[k + length] -= 1
+            seen.add(data[k:k + length])
+        gone = np.cumsum(gone)[:-1] > 0
+        left = bytes(b for b, g in zip(data, gone, strict=True) if not g).decode(errors="ignore")
+        if left.strip() or not gone.any():
+            want[key] = left
+    got = repeated_passages.cut_repeats(spark, documents.withColumn("doc", F.lit("clash")).withColumn("spans", F.lit(1)), "", length)
+    assert {r["doc_id"]: r["text"] or "" for r in got.collect()} == want
+    assert got.columns == ["doc_id", "text", "lang", "source", "doc", "spans"]
+
+
+def test_a_passage_of_sixty_words_stays_in_one_document(spark):
+    rng = random.Random(21)
+    passage = " ".join(words(rng, 60))
+    frame = spark.createDataFrame([(k, " ".join([*words(rng, 40), passage, *words(rng, 40)])) for k in range(30)], "doc_id long, text string")
+    left = by_id(repeated_passages.cut_repeats(spark, frame, ""))
+    assert len(left) == 30 and [k for k, r in left.items() if passage in r["text"]] == [0]
+
+
+def test_extra_columns_do_not_clash(spark, documents):
+    names = ["line_words", "common_words", "common_lines", "source_size", "target", "draws", "passes", "wanted", "block_size", "class", "root", "spans", "removed", "perplexity", "n_words"]
+    odd = documents.withColumns({name: F.lit("clash") for name in names})
+    plain = line_rules.apply_line_rules(documents).select("doc_id", "kept", "common_words")
+    assert sorted(line_rules.apply_line_rules(odd).select(plain.columns).collect()) == sorted(plain.collect())
+    size = source_mixing.word_count(F.col("text"))
+    want = source_mixing.plan_mix(documents, size).select("doc_id", "target", "draws")
+    got = source_mixing.plan_mix(odd, size)
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect()) and len(set(got.columns)) == len(got.columns)
+    assert got.first()["passes"] == "clash"
+    for operator in (similar_texts.similar_groups, repeated_passages.remove_repeats, repeated_sentences.remove_repeated_sentences):
+        assert sorted(map(str, operator(odd).collect())) == sorted(map(str, operator(documents).collect()))
+
+
 def test_repeated_sentences_stay_once(spark):
     rng = random.Random(12)
     own = [" ".join(words(rng, 5)) + rng.choice([".", "!", '?"', ".)", "”", "。", "\n"]) for _ in range(60)]
