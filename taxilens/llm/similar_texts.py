@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from taxilens.llm.byte_batches import SpanHasher, lower_ascii, mix, text_slices, word_bounds
 from taxilens.llm.components import connected_components
-from taxilens.llm.storage import stored
+from taxilens.llm.storage import discard, stored
 from taxilens.session import table_path
 
 PARTS = 40
@@ -140,13 +140,17 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     wanted = shared.select("class").distinct().join(members.select("class", "first_doc"), "class")
     texts = documents.select(F.col(key).cast("long").alias("first_doc"), F.col(text).alias("text")).join(wanted, "first_doc")
     sets = stored(text_shingles(texts.dropDuplicates(["class"]), width), "shingle-sets")
+    slim = stored(signed.select("doc", "n_shingles", "class"), "classes")
+    members = slim.where("n_shingles > 0").groupBy("class").agg(F.min("doc").alias("first_doc"))
+    discard(signed)
 
     links = compare_within(shared, sets, percent)
+    discard(shared, sets)
     roots = connected_components(links)
     named = members.join(roots, members["class"] == roots["node"], "left").withColumn("root", F.coalesce("root", "class"))
     smallest = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     named = named.join(smallest, "root").select("class", "component_id", F.col("first_doc").alias("class_id"))
-    found = signed.select("doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class")).join(named, "class", "left")
+    found = slim.select("doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class")).join(named, "class", "left")
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"),
                         F.coalesce("class_id", "doc").alias("class_id"))
 
@@ -174,25 +178,32 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     rows = rows.repartition("signature")
     apart = rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
     open_sets = stored(sets.join(rows.join(apart, "signature").select("class", "root").distinct(), "class"), "open-sets")
-    pairs = rare_pairs(open_sets, percent).join(near.select("a", "b"), ["a", "b"], "left_anti")
+    lists = rare_shingles(open_sets, percent)
+    discard(open_sets)
+    pairs = stored(rare_pairs(lists, percent).join(near.select("a", "b"), ["a", "b"], "left_anti"), "rare-pairs")
+    discard(lists)
     return links.unionByName(stored(compare_sets(pairs, sets, percent), "compared-pairs").where("linked").select("a", "b"))
 
 
-def rare_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of different groups that may reach the threshold, found by their rarest shingles.
+def rare_shingles(open_sets: DataFrame, percent: int) -> DataFrame:
+    """Of each set the shingles that sets of other groups hold too, from rare to frequent, with how many hold them.
 
-    Only shingles that several groups hold can be common to a pair. Linked
-    sets have at least ``need`` of them in common, so in an order from rare to frequent, the
-    first common one is among all but the last ``need - 1`` of each set. The smaller set of a pair
-    needs a larger share in common than the larger one. Sets that differ from all others in too many shingles
-    have too few left and drop out, however many others hold the same passage.
+    Sets that differ from all others in too many shingles drop out, however many others hold the same passage.
     """
     held = open_sets.select("class", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).repartition("shingle")
     common = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     lists = held.join(common.select("shingle", "n"), "shingle").groupBy("class", "root", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("own"))
-    lists = stored(lists.where(100 * F.size("own") >= percent * F.col("size")), "rare-shingles")
+    return stored(lists.where(100 * F.size("own") >= percent * F.col("size")), "rare-shingles")
 
+
+def rare_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of different groups that may reach the threshold, found by their rarest shingles.
+
+    Linked sets have at least ``need`` shingles in common, so in an order from rare to frequent, the
+    first common one is among all but the last ``need - 1`` of each set. The smaller set of a pair
+    needs a larger share in common than the larger one.
+    """
     def first(part: int, whole: int, *names: str) -> DataFrame:
         need = F.floor((part * F.col("size") + whole - 1) / whole).cast("int")  # rounded up
         kept = F.size("own") - need + 1

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,10 +159,11 @@ def surprise(data: np.ndarray, offsets: np.ndarray, tables: dict[tuple[str, int]
     return -np.log2(np.maximum(chance, 1e-9))[places]
 
 
-def score_texts(documents: DataFrame, tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]], marked: np.ndarray, key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, the three measures, null without a word, and ``n_words``."""
-    shared = documents.sparkSession.sparkContext.broadcast((tables, marked))
+def score_texts(documents: DataFrame, shared: Broadcast, key: str = "doc_id", text: str = "text", group: str = "lang", order: int = ORDER) -> DataFrame:
+    """Per document: ``doc_id``, ``lang``, the three measures, null without a word, and ``n_words``.
 
+    ``shared`` holds the model's tables and the marked words.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (tables, marked) = SpanHasher(), shared.value
         maybe = np.zeros(1 << 22, bool)  # most words are told apart by their first bits
@@ -248,14 +250,16 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUA
     counts = materialize(count_labelled(texts, order), "label-counts")
     marked = marked_words(counts, min(sizes.get(False, 0), SAMPLED_TEXTS), min(sizes.get(True, 0), SAMPLED_TEXTS))
     model = materialize(model_rows(counts.where("kind = 0").select("gram", "n"), order), "model")
-    scores = materialize(score_texts(documents, model_tables(model, order), marked, order=order), "text-scores")
+    shared = documents.sparkSession.sparkContext.broadcast((model_tables(model, order), marked))
+    scores = materialize(score_texts(documents, shared, order=order), "text-scores")
+    shared.destroy()
 
     sound = scores.join(labelled.where("trusted").where(held_out), "doc_id", "left_semi")
     scores, sound = with_mark_surprise(scores, sound), with_mark_surprise(sound, sound)
     by_language = language_limits(sound, quantile)
     usual = F.greatest(F.percentile_approx("surprise", quantile, 10_000), F.lit(-math.log(max(1 - quantile, 1e-15))))
     overall = sound.agg(*[F.percentile_approx(c, quantile, 10_000).alias(f"any_{c}") for c in LIMITED], F.when(F.count("*") > 0, usual).alias("usual"))
-    judged = scores.join(by_language.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang"), "left").join(F.broadcast(overall))
+    judged = scores.join(F.broadcast(by_language.withColumnRenamed("lang", "_lang")), F.col("lang") == F.col("_lang"), "left").join(F.broadcast(overall))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("surprise") <= F.col("usual"), F.lit(True))
     for c in LIMITED:
         kept = kept & F.coalesce(F.col(c) <= F.coalesce(f"most_{c}", f"any_{c}"), F.lit(True))
