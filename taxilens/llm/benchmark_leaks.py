@@ -14,7 +14,8 @@ An item leaks into a document if some passage of the document is within
    are candidates. The number of repetitions follows from the target recall.
 4. Candidates are aligned word by word, exactly.
 
-Items of fewer than ``MIN_WORDS`` words are only looked up as they stand.
+Items of fewer than ``MIN_WORDS`` words are cut into one part more than edits are allowed, so that one of the parts
+stands unchanged. These parts are looked up, and aligned like other candidates. This misses nothing.
 
 Items go to the workers in blocks of bounded size, each compared with all documents.
 """
@@ -103,12 +104,14 @@ class Matcher:
         for _, words, offsets in text_words(pa.array([t for _, t in items], pa.string()), self.hasher):
             self.words += [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         self.pairs = np.zeros(1 << PAIR_BITS, bool)
-        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))  # items by size and hash of a part, with its place
         bands: dict[int, Band] = {}
         for number, words in enumerate(self.words):
             if len(words) < MIN_WORDS:
-                if len(words):
-                    self.short[len(words)][int(self._phrases(words, len(words))[0])].append(number)
+                place = 0
+                for part in np.array_split(words, edits_allowed(len(words), percent) + 1) if len(words) else []:
+                    self.short[len(part)][int(self._phrases(part, len(part))[0])].append((number, place))
+                    place += len(part)
                 continue
             self.pairs[self._pairs(words)] = True
             size = int(math.log(len(words), 1.25))
@@ -143,27 +146,24 @@ class Matcher:
             out = mix(out * np.uint64(3) + words[k:k + count])
         return out
 
-    def _find_short(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """The first place of each short item in each row."""
+    def _find_short(self, words: np.ndarray, offsets: np.ndarray, candidates: dict[tuple[int, int], set[int]]) -> None:
+        """Add where each short item would start in each row if the part found there were unchanged."""
         for size, table in self.short.items():
-            phrases, done = self._phrases(words, size), set()
+            phrases = self._phrases(words, size)
             for at in np.flatnonzero(np.isin(phrases, np.fromiter(table, np.uint64, len(table)))).tolist():
                 row = int(np.searchsorted(offsets, at, side="right")) - 1
-                for number in table[int(phrases[at])] if at + size <= offsets[row + 1] else []:
-                    if (row, number) not in done:
-                        done.add((row, number))
-                        yield row, number, 0, at - int(offsets[row]), at + size - int(offsets[row])
+                for number, place in table[int(phrases[at])] if at + size <= offsets[row + 1] else []:
+                    candidates[row, number].add(max(at - place, int(offsets[row])))
 
     def find(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item number, edits, first word and end word of the best match of each item in each row."""
-        yield from self._find_short(words, offsets)
-        if len(words) < MIN_WORDS // 2:
-            return
-        known = np.zeros(len(words) + 1, np.int32)
-        np.cumsum(self.pairs[self._pairs(words)], out=known[1:-1])
-        known[-1] = known[-2]
         candidates: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for band in self.bands:
+        self._find_short(words, offsets, candidates)
+        known = np.zeros(len(words) + 1, np.int32)
+        if len(words):
+            np.cumsum(self.pairs[self._pairs(words)], out=known[1:-1])
+            known[-1] = known[-2]
+        for band in self.bands if len(words) >= MIN_WORDS // 2 else []:
             edits = edits_allowed(band.longest, self.percent)
             reach = np.minimum(np.arange(len(words)) + band.longest + edits, len(words))
             begins = np.flatnonzero(known[reach] - known[:-1] >= band.needed)
@@ -201,8 +201,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text
     """One row for each item found in each document: ``doc_id``, ``item_id``, ``edits``, ``first_word``, ``end_word``.
 
     The range of words is that of the best match. Words are compared with A-Z
-    in lower case. Items with fewer than 8 words count only where they stand
-    unchanged. Null texts and items without words have no result. Equal rows are each reported.
+    in lower case. Null texts and items without words have no result. Equal rows are each reported.
     """
     named = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("text is not null")
     passages = items.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("text")).where("text is not null").distinct()

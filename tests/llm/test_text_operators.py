@@ -278,6 +278,23 @@ def test_short_and_rounded_items_are_found():
     assert {h[:3] for h in hits} == {(0, 1, 0), (3, 2, 4)} and (0, 1, 0, 2, 7) in hits
 
 
+def test_short_items_equal_brute_force():
+    rng = random.Random(31)
+    items = [(k, " ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 7)))) for k in range(60)]
+    asked = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 25))) for _ in range(60)]
+    matcher = benchmark_leaks.Matcher(items, 20, 0.99)
+    got = {(first + row, matcher.keys[item]): edits for first, found, offsets in benchmark_leaks.text_words(pa.array(asked), matcher.hasher)
+           for row, item, edits, *_ in matcher.find(found, offsets)}
+    want = {}
+    for row, text in enumerate(asked):
+        passage = np.array([ord(c) for c in text.split()])
+        for key, item in items:
+            edits = benchmark_leaks.align(np.array([ord(c) for c in item.split()]), passage)[0]
+            if edits <= len(item.split()) * 20 // 100:
+                want[row, key] = edits
+    assert got == want and any(want.values())
+
+
 def test_leaks_of_odd_tables(spark, documents, texts):
     items = spark.createDataFrame([(1, " ".join(texts[3].split()[:20])), (2, None), (3, ""), (4, "too short")], "item_id long, text string")
     got = benchmark_leaks.find_leaks(documents, items).collect()
