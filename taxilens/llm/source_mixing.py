@@ -16,8 +16,8 @@ How a mix is drawn:
 4. Each shard orders its own documents at random.
 
 All random choices are hashes of ids and a seed, so a rerun gives the same mix.
-The tables of sources and of blocks are small: the number of blocks per source is
-a parameter and does not grow with the data. Everything is DataFrame code.
+The tables of sources and of blocks are small: a block holds up to some ten thousand
+documents. Everything is DataFrame code.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from taxilens.session import table_path
 
+MIN_BLOCKS, BLOCK_ROWS = 256, 100_000
+
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -66,7 +68,7 @@ def deal_blocks(draws: DataFrame, shards: int, seed: int) -> DataFrame:
     return dealt
 
 
-def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: str = "doc_id", blocks: int = 256,
+def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: str = "doc_id", blocks: int | None = None,
              shards: int = 16, seed: int = 7, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """``documents`` with what the mix takes of each.
 
@@ -75,8 +77,10 @@ def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: st
     takes; it is empty for documents left out. Null is a source of its own,
     and a null or empty text has size 0. Rows with equal keys are ordered by
     nothing else, so equal rows are taken together or not at all.
-    Columns that have the name of a result are replaced, others stay.
+    Columns that have the name of a result are replaced, others stay. Without ``blocks``, each source
+    has so many that one holds about ``BLOCK_ROWS`` documents at most.
     """
+    blocks = blocks or max(MIN_BLOCKS, 1 << (documents.count() // BLOCK_ROWS).bit_length())
     named = documents.withColumn("size", size).drop(*{"source_size", "target", "draws"} - {source, key})
     size = F.col("size")
     named = named.withColumns({"_source": F.col(source),
@@ -101,11 +105,12 @@ def plan_mix(documents: DataFrame, size: Column, source: str = "source", key: st
 
     edge = (F.col("_wanted") > 0) & (F.col("_wanted") < F.col("_block_size"))
     in_order = Window.partitionBy("_source", "_block").orderBy("size", F.xxhash64(key, F.lit(seed + 1)), key)  # short ones first, to come close
-    before = F.sum(F.when(edge, F.col("size")).otherwise(0)).over(in_order) - F.col("size")
-    last = F.when(edge, before + F.col("size") / 2 <= F.col("_wanted")).otherwise(F.col("_wanted") > 0)
-    taken = (F.col("_passes") + last.cast("int")).cast("int")
+    before = F.sum("size").over(in_order) - F.col("size")
+    partly = joined.where(edge).withColumn("_last", before + F.col("size") / 2 <= F.col("_wanted"))  # one block of each source at most
+    chosen = joined.where(~edge).withColumn("_last", F.col("_wanted") > 0).unionByName(partly)
+    taken = (F.col("_passes") + F.col("_last").cast("int")).cast("int")
     draws = F.slice(F.coalesce("_block_draws", F.array().cast("array<int>")), F.lit(1), taken)
-    return joined.withColumn("draws", draws).drop("_source", "_block", *inner.values())
+    return chosen.withColumn("draws", draws).drop("_source", "_block", "_last", *inner.values())
 
 
 def mix_sources(documents: DataFrame, size: Column, shards: int = 16, seed: int = 7, **options) -> DataFrame:
