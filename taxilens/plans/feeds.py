@@ -19,6 +19,14 @@ LOADED_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), *TRIP_SCHEM
 REJECTED_SCHEMA = "feed string, arrival_no bigint, reason string, line_text string"
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Feed lines with their ``fields``, null unless the line is exactly one JSON object.
+
+    The fields come from a generator, which Spark runs once a line. It would repeat a plain expression wherever a later filter uses the fields.
+    """
+    return lines.select("feed", "arrival_no", "line_text", F.explode(F.array(json_object("line_text"))).alias("fields"))
+
+
 def read_feed_lines(lines: DataFrame) -> DataFrame:
     """Raw trips of feed lines (``feed``, ``arrival_no``, ``line_text``), and ``reason`` why a line cannot be loaded.
 
@@ -28,7 +36,7 @@ def read_feed_lines(lines: DataFrame) -> DataFrame:
     null and unknown ones ignored.
     """
     keep_last_of_repeated_fields(lines.sparkSession)
-    parsed = lines.select("feed", "arrival_no", "line_text", json_object("line_text").alias("fields"))
+    parsed = parsed_lines(lines)
     wrong, columns = F.lit(False), []
     for name, kind in RAW_TRIP_FIELDS:
         value = F.col("fields")[name]
@@ -97,7 +105,7 @@ def merge_feeds(lines: DataFrame, table: str) -> DataFrame:
     """
     spark = lines.sparkSession
     keep_last_of_repeated_fields(spark)
-    parsed = lines.select("feed", "arrival_no", "line_text", json_object("line_text").alias("fields")).where("fields is not null")
+    parsed = parsed_lines(lines).where("fields is not null")
     values = parsed.select("feed", F.explode(F.map_entries("fields")).alias("field")).select("feed", F.col("field.key").alias("field"), value_kind(F.col("field.value")).alias("kind"))
     counts = materialize(values.groupBy("feed", "field", "kind").count(), "field-kinds")
     kinds = F.array_remove(F.collect_set("kind"), "null")
