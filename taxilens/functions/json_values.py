@@ -33,6 +33,12 @@ def value_kind(value: Column) -> Column:
             .when((found == "DOUBLE") | found.startswith("DECIMAL"), "number").otherwise("other"))
 
 
+def has_kind(value: Column, *kinds: str) -> Column:
+    """Whether a value is null, missing, or of one of the kinds that ``value_kind`` tells apart; its type is worked out once."""
+    types = {"text": "STRING", "whole": "BIGINT", "number": "DOUBLE|DECIMAL.*"}
+    return F.coalesce(F.schema_of_variant(value).rlike(f"^(VOID|{'|'.join(types[k] for k in kinds)})$"), F.lit(True))
+
+
 def numbers_as_written(text: Column | str) -> Column:
     """The fields of a valid JSON object as text, numbers with the digits they have in it."""
     text = F.col(text) if isinstance(text, str) else text

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilens.functions.json_values import json_object, keep_last_of_repeated_fields, numbers_as_written, value_kind
+from taxilens.functions.json_values import has_kind, json_object, keep_last_of_repeated_fields, numbers_as_written, value_kind
 from taxilens.functions.money import exact_sum
 from taxilens.plans.trips import YEAR_PARTITION, typed_columns, write_trip_table
 from taxilens.schemas import RAW_TRIP_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -40,10 +40,10 @@ def read_feed_lines(lines: DataFrame) -> DataFrame:
     wrong, columns = F.lit(False), []
     for name, kind in RAW_TRIP_FIELDS:
         value = F.col("fields")[name]
-        wrong = wrong | F.coalesce(~value_kind(value).isin("null", *KINDS[kind]), F.lit(False))
+        wrong = wrong | ~has_kind(value, *KINDS[kind])
         columns.append(F.try_variant_get(value, "$", kind.simpleString()).alias(name))
     reason = F.when(F.col("fields").isNull(), NOT_OBJECT).when(wrong, WRONG_TYPE)
-    return parsed.select("feed", "arrival_no", "line_text", reason.alias("reason"), *columns)
+    return parsed.select("*", F.explode(F.array(reason)).alias("reason")).select("feed", "arrival_no", "line_text", "reason", *columns)
 
 
 def load_feed_lines(lines: DataFrame, trip_table: str, rejected_table: str) -> None:
