@@ -16,9 +16,9 @@ is at least a threshold. The join never compares all texts:
    sets have fewer parts, and cut the domain in several ways to get as many.
 4. Sets that share a signature are compared exactly with a few centers of
    the signature.
-5. Of the sets that are then still apart, those that have one of their rarest shingles in
-   common are compared pair by pair. This misses no link, and sets that merely
-   share a widespread passage do not meet.
+5. Of the sets that are then still apart, each is replaced by its differences from the
+   shingles usual among those it shares signatures with (see ``set_differences``). Only sets that have
+   enough differences in common are compared pair by pair.
 
 Hot groups of near-copies thus cost one comparison per member, not all pairs.
 """
@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from taxilens.llm.byte_batches import SpanHasher, lower_ascii, mix, text_slices, word_bounds
 from taxilens.llm.components import connected_components
+from taxilens.llm.set_differences import certain_links_and_pairs
 from taxilens.llm.storage import discard, stored
 from taxilens.session import table_path
 
@@ -159,8 +160,8 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """Links ``a``, ``b`` that connect every pair of linked sets which share a signature.
 
     First the sets of every signature's bucket are compared with a few centers
-    of the bucket. Where sets are then still in different groups, those that
-    have rare shingles in common are compared pair by pair.
+    of the bucket. Sets that are then still in different groups are compared by how
+    they differ from what is usual among those they share signatures with.
     """
     def alike(size: str, other: str) -> Column:
         return 100 * F.least(size, other) >= percent * F.greatest(size, other)
@@ -178,42 +179,11 @@ def compare_within(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     rows = rows.repartition("signature")
     apart = rows.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
     open_sets = stored(sets.join(rows.join(apart, "signature").select("class", "root").distinct(), "class"), "open-sets")
-    lists = rare_shingles(open_sets, percent)
+    certain, pairs = certain_links_and_pairs(open_sets, shared, percent)
+    pairs = stored(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti"), "pairs-to-compare")
     discard(open_sets)
-    pairs = stored(rare_pairs(lists, percent).join(near.select("a", "b"), ["a", "b"], "left_anti"), "rare-pairs")
-    discard(lists)
-    return links.unionByName(stored(compare_sets(pairs, sets, percent), "compared-pairs").where("linked").select("a", "b"))
-
-
-def rare_shingles(open_sets: DataFrame, percent: int) -> DataFrame:
-    """Of each set the shingles that sets of other groups hold too, from rare to frequent, with how many hold them.
-
-    Sets that differ from all others in too many shingles drop out, however many others hold the same passage.
-    """
-    held = open_sets.select("class", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).repartition("shingle")
-    common = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    lists = held.join(common.select("shingle", "n"), "shingle").groupBy("class", "root", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("own"))
-    return stored(lists.where(100 * F.size("own") >= percent * F.col("size")), "rare-shingles")
-
-
-def rare_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of different groups that may reach the threshold, found by their rarest shingles.
-
-    Linked sets have at least ``need`` shingles in common, so in an order from rare to frequent, the
-    first common one is among all but the last ``need - 1`` of each set. The smaller set of a pair
-    needs a larger share in common than the larger one.
-    """
-    def first(part: int, whole: int, *names: str) -> DataFrame:
-        need = F.floor((part * F.col("size") + whole - 1) / whole).cast("int")  # rounded up
-        kept = F.size("own") - need + 1
-        columns = [F.col(c).alias(n) for c, n in zip(("class", "root", "size"), names, strict=True)]
-        return lists.where(kept > 0).select(*columns, F.explode(F.slice("own", F.lit(1), kept)["shingle"]).alias("shingle"))
-
-    smaller = first(2 * percent, 100 + percent, "class", "root", "size")
-    larger = first(percent, 100, "other", "other_root", "other_size")
-    met = smaller.join(larger, "shingle").where("root != other_root and size <= other_size").where(100 * F.col("size") >= percent * F.col("other_size"))
-    return met.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+    compared = stored(compare_sets(pairs, sets, percent), "compared-pairs").where("linked").select("a", "b")
+    return links.unionByName(certain).unionByName(compared)
 
 
 def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
