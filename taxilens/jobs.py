@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from taxilens.operators import spatial
 from taxilens.operators.running import with_arrival
 from taxilens.operators.stats import size_audit
-from taxilens.plans import (analyses, fare_model, feeds, fleet, locations, metrics, points, quality, report, series, summaries,
-                            tips_model, topics, yearly)
+from taxilens.plans import (analyses, demand, fare_model, feed_report, feeds, fleet, locations, metrics, points, quality, report, series, stands,
+                            summaries, tips_model, topics, yearly)
 from taxilens.plans.views import register_views
 from taxilens.plans.trips import YEAR_PARTITION, payment_lookup, type_trips, write_trip_table
 from taxilens.session import fresh_dir, materialize, path_exists, use_utc
@@ -102,6 +102,12 @@ def feed_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.merge_feeds(tables.read_feed_lines(spark, folder), fresh_dir(spark, "united_feeds"))
 
 
+def trip_feed_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the yearly feeds one after another to a monthly report, and show which months each feed changed."""
+    use_utc(spark)
+    return feed_report.apply_feeds(tables.read_feed_lines(spark, folder), fresh_dir(spark, "monthly_report"))
+
+
 def load_vendor_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_vendor_table(spark, folder)
 
@@ -332,6 +338,18 @@ def taxis_under_way(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.taxis_under_way(_trips(spark, folder))
 
 
+def next_pickup_wait(spark: SparkSession, folder: str) -> DataFrame:
+    return stands.next_pickup_wait(_trips(spark, folder))
+
+
+def taxi_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return stands.taxi_drift(_trips(spark, folder))
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.hourly_demand_forecast(_trips(spark, folder))
+
+
 # --- data quality ----------------------------------------------------------------------
 
 def unknown_vendor_ids(spark: SparkSession, folder: str) -> DataFrame:

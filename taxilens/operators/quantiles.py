@@ -137,3 +137,21 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
         for i, c in enumerate(columns) for j, p in enumerate(probs)
     ])
     return one.select(F.inline(rows))
+
+
+def group_medians(counts: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
+    """Exact median of a whole-number column per group: ``keys``, ``n`` and ``median``, the mean of the two middle values for an even ``n``.
+
+    ``counts`` has one row per group and value, with how often it occurs in ``n``. It is read twice, so it should be a written table.
+    Totals for ranges of ``width`` values tell in which range a group's middle lies, and only these ranges
+    are put in order. So no task sorts all values of a large group.
+    """
+    ranged = counts.withColumn("range", F.floor(F.col(value) / width))
+    ordered = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "range").agg(F.sum("n").alias("own")).select(
+        *keys, "range", "own", F.coalesce(F.sum("own").over(ordered), F.lit(0)).alias("before"), F.sum("own").over(Window.partitionBy(*keys)).alias("total"))
+    middle = totals.where("before <= total div 2 and before + own > (total - 1) div 2").select(*keys, "range", "before", "total")
+    inside = Window.partitionBy(*keys, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.join(middle, [*keys, "range"]).withColumn("upto", F.col("before") + F.sum("n").over(inside))
+    hits = F.expr("int((total - 1) div 2 between upto - n and upto - 1) + int(total div 2 between upto - n and upto - 1)")
+    return placed.groupBy(*keys).agg(F.first("total").alias("n"), (F.sum(F.col(value) * hits) / 2).alias("median"))

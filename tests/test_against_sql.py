@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from taxilens import jobs
-from taxilens.plans import analyses, fleet, locations, metrics, points, quality, report, series, topics, trips
+from taxilens.plans import analyses, demand, fleet, locations, metrics, points, quality, report, series, stands, topics, trips
 from taxilens.streaming import topics as stream_topics
 from taxilens.streaming import trips as stream_trips
 from tests.conftest import duck_over, normalise
@@ -65,6 +65,8 @@ PAIRS = {
     "trips_enriched": quality.TRIPS_ENRICHED_SQL,
     "metered_distance_check": quality.METERED_DISTANCE_CHECK_SQL,
     "taxis_under_way": fleet.TAXIS_UNDER_WAY_SQL,
+    "next_pickup_wait": stands.NEXT_PICKUP_WAIT_SQL,
+    "hourly_demand_forecast": demand.HOURLY_DEMAND_FORECAST_SQL,
     "payment_class_monthly_share": series.PAYMENT_CLASS_MONTHLY_SHARE_SQL,
     "trip_speed_by_hour": series.TRIP_SPEED_BY_HOUR_SQL,
     "topic_decode_validate": topics.TOPIC_DECODE_VALIDATE_SQL,
