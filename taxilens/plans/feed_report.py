@@ -30,9 +30,12 @@ def apply_feed(lines: DataFrame, feed: str, root: str) -> None:
     with what each feed did to which month. Lines that an earlier feed brought, or that repeat in this one, count once. Trips without a drop-off and lines
     that cannot be loaded are left out. Earlier feeds are not read again, and months that the feed does not add to keep their files.
 
-    The report remembers each feed's part of a month. A feed that is applied again, also after a run that failed halfway, replaces its own part and so changes nothing.
+    Changes are written last, so a feed that has some is done, and applying it again does nothing. After a run that failed halfway, the feed
+    replaces its own part of each month, which the report remembers, and so does not count twice.
     """
     spark = lines.sparkSession
+    if not _read(spark, f"{root}/changes", CHANGES_SCHEMA).where(F.col("feed") == feed).isEmpty():
+        return
     trips = read_feed_lines(lines.where(F.col("feed") == feed)).where("reason is null").select(
         F.sha2("line_text", 256).alias("digest"), F.date_format(parse_instant("dropoff_datetime"), "yyyy-MM").alias("month"), as_cents("total_amount").alias("amount"))
     known = _read(spark, f"{root}/lines", "digest string, feed string").where(F.col("feed") != feed)
