@@ -68,9 +68,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     local_dir = tempfile.mkdtemp(prefix="taxilens-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
     spark.sparkContext.setCheckpointDir(local_dir)
-    return local_dir
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
