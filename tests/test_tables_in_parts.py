@@ -29,3 +29,7 @@ def same_rows(spark, folders, job):
 
 def test_trip_ingest(spark, folders):
     same_rows(spark, folders, jobs.stream_trip_ingest)
+
+
+def test_trip_dedup(spark, folders):
+    same_rows(spark, folders, jobs.stream_trip_dedup)
