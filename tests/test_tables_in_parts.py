@@ -33,3 +33,7 @@ def test_trip_ingest(spark, folders):
 
 def test_trip_dedup(spark, folders):
     same_rows(spark, folders, jobs.stream_trip_dedup)
+
+
+def test_late_trip_audit(spark, folders):
+    same_rows(spark, folders, jobs.stream_late_trip_audit)
