@@ -37,3 +37,7 @@ def test_trip_dedup(spark, folders):
 
 def test_late_trip_audit(spark, folders):
     same_rows(spark, folders, jobs.stream_late_trip_audit)
+
+
+def test_topic_drain(spark, folders):
+    same_rows(spark, folders, jobs.topic_drain)
