@@ -41,3 +41,7 @@ def test_late_trip_audit(spark, folders):
 
 def test_topic_drain(spark, folders):
     same_rows(spark, folders, jobs.topic_drain)
+
+
+def test_topic_publish_values(spark, folders):
+    same_rows(spark, folders, jobs.topic_publish_values)
