@@ -45,3 +45,7 @@ def test_topic_drain(spark, folders):
 
 def test_topic_publish_values(spark, folders):
     same_rows(spark, folders, jobs.topic_publish_values)
+
+
+def test_topic_late_deliveries(spark, folders):
+    same_rows(spark, folders, jobs.topic_late_deliveries)
