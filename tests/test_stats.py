@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilens.operators import spatial, stats
-from taxilens.operators.clustering import settled_kmeans
+from taxilens.operators.clustering import in_small_tasks, settled_kmeans
 from taxilens.operators.quantiles import approx_quantiles, exact_order_statistics, exact_quantiles
 
 ODD = [1.0, 2.0, 3.0, 4.0, 5.0, 100.0, None, float("nan")]
@@ -151,3 +151,11 @@ def test_exact_quantiles_property(spark):
                 assert v == pytest.approx(float(np.quantile(clean, p)), rel=1e-12, abs=1e-9)
 
     check()
+
+
+def test_points_of_a_fit_are_dealt_to_tasks_of_bounded_size(spark):
+    rows = spark.range(10_000, numPartitions=1)
+    dealt = in_small_tasks(rows, 10_000, most=1_000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_100
+    assert in_small_tasks(rows, 10_000, most=10_000).rdd.getNumPartitions() == 1
