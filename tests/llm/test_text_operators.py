@@ -230,6 +230,13 @@ def test_repeated_sentences_stay_once(spark):
     assert sorted(kept) == ["", "", "A b. C d. E f.", "G. H. I."]
 
 
+def test_texts_are_cut_into_few_runs(spark):
+    text = " ".join(words(random.Random(8), 20_000))
+    runs = repeated_passages.anchored_runs(spark.createDataFrame([(1, text)], "doc long, text string"), repeated_passages.SHORT_LENGTH)
+    assert runs.agg(F.sum("windows")).first()[0] == len(text) - repeated_passages.SHORT_LENGTH + 1
+    assert runs.count() < len(text) / 50
+
+
 def test_language_is_told_on_held_out_text(spark):
     rng = random.Random(9)
     alphabets = {"aa": "abcdeo", "bb": "uvwxyo", "cc": "klmnio"}
