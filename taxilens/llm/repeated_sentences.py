@@ -1,11 +1,13 @@
 """Remove runs of sentences that occur earlier in a corpus.
 
-Every ``width`` successive sentences of a text form a run. Of equal runs the first stays,
+A run starts at every sentence of a text and ends with the sentence that brings it to ``size`` words. So
+one long sentence is a run, and a few short ones, which many texts share by chance, are none. Of equal runs the first stays,
 by document key and then by place; the sentences of all others go. Runs are
 compared by 64-bit hashes of their sentences' bytes; white space between sentences does not count.
 
 A sentence ends with a line, with a mark such as ``.`` or ``?`` before white space,
 closing quotes and brackets included, or with a mark of a script that puts no space after it.
+Chinese and Japanese characters count as a word each.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from taxilens.llm.repeated_passages import merge_ranges, without_ranges
 from taxilens.llm.storage import stored
 from taxilens.session import table_path
 
-WIDTH = 3
+RUN_WORDS = 15
 ENDS = (".", "!", "?", "…", "؟", "۔")
 CLOSERS = ('"', "'", ")", "]", "}", "”", "’", "»")
 SPACELESS_ENDS = ("。", "！", "？", "।")
@@ -67,44 +69,57 @@ def sentence_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-def sentence_runs(rows: DataFrame, width: int) -> DataFrame:
+def words_before(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many words begin before each byte, and in all; a sentence begins a word."""
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    begins = ~space
+    begins[1:] &= space[:-1]
+    begins[starts] = True
+    begins |= (data >= 0xE4) & (data <= 0xE9)
+    begins[:-1] |= (data[:-1] == 0xE3) & (data[1:] > 0x80)
+    return np.concatenate([[0], np.cumsum(begins)])
+
+
+def sentence_runs(rows: DataFrame, size: int) -> DataFrame:
     """All runs of the texts: ``run`` (their hash), ``doc``, ``row`` and the bytes from ``start`` to ``end``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(2)):
                 starts, ends, counts = sentence_bounds(data, offsets)
-                if len(starts) < width:
+                if not len(starts):
                     continue
                 hashes = hasher.spans(hasher.prefix(data), starts, ends)
-                last = len(starts) - width + 1
-                rolled = np.zeros(last, np.uint64)
-                for k in range(width):
-                    rolled = mix(rolled + hashes[k:k + last] + np.uint64(k))
+                words = words_before(data, starts)
                 text = np.repeat(np.arange(end - first), counts)
-                inside = np.flatnonzero(text[:last] == text[width - 1:])
-                text = text[inside]
+                last = np.searchsorted(words[ends], words[starts] + size)
+                inside = np.flatnonzero(np.append(text, -1)[last] == text)
+                last, text = last[inside], text[inside]
+                rolled = np.zeros(len(inside), np.uint64)
+                for k in range(int((last - inside).max(initial=-1)) + 1):
+                    longer = np.flatnonzero(last - inside >= k)
+                    rolled[longer] = mix(rolled[longer] + hashes[inside[longer] + k] + np.uint64(k))
                 # White space after a run goes with it.
-                after = np.minimum(np.append(starts, len(data))[inside + width], offsets[text + 1])
+                after = np.minimum(np.append(starts, len(data))[last + 1], offsets[text + 1])
                 docs, numbers = (batch.column(k).take(pa.array(first + text)) for k in (0, 1))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(rolled[inside].view(np.int64)), docs, numbers, pa.array((starts[inside] - offsets[text]).astype(np.int32)),
+                    pa.array(rolled.view(np.int64)), docs, numbers, pa.array((starts[inside] - offsets[text]).astype(np.int32)),
                     pa.array((after - offsets[text]).astype(np.int32))], names=["run", "doc", "row", "start", "end"])
 
     return rows.select("doc", "row", "text").mapInArrow(work, "run long, doc long, row long, start int, end int")
 
 
-def remove_repeated_sentences(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
+def remove_repeated_sentences(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = RUN_WORDS) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``n_bytes``, ``removed`` and ``kept``.
 
     ``removed`` lists the removed byte ranges, ``kept`` is the rest of the text. A
-    null text counts as empty. Texts of fewer than ``width`` sentences have no run and stay as they are.
+    null text counts as empty. Texts of fewer than ``size`` words have no run and stay as they are.
     Rows that are the same in key and text repeat each other, and one of them stays.
     """
     # Numbers are only the same in each later pass once they are written.
     rows = stored(documents.select(F.col(key).cast("long").alias("doc"), F.monotonically_increasing_id().alias("row"),
                                    F.coalesce(F.col(text), F.lit("")).alias("text")), "numbered-texts")
-    runs = stored(sentence_runs(rows, width), "sentence-runs")
+    runs = stored(sentence_runs(rows, size), "sentence-runs")
     place = F.struct("doc", "row", "start")
     firsts = stored(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
     # Repeated runs grow with the documents, so they are never sent to all workers.

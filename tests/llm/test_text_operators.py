@@ -225,9 +225,19 @@ def test_repeated_sentences_stay_once(spark):
         want[key] = "".join(p for k, p in enumerate(own_pieces) if k not in gone)
     frame = spark.createDataFrame([(k, "".join(p)) for k, p in pieces.items()], "doc_id long, text string")
     assert {k: r["kept"] for k, r in by_id(repeated_sentences.remove_repeated_sentences(frame)).items()} == want
-    twice = spark.createDataFrame([(1, "A b. C d. E f."), (1, "A b. C d. E f."), (1, None), (None, "G. H. I.")], "doc_id long, text string")
+    long = "A b c d e f. G h i j k. L m n o p."
+    twice = spark.createDataFrame([(1, "A b. C d. E f."), (1, "A b. C d. E f."), (1, None), (None, "G. H. I."), (2, long), (2, long)], "doc_id long, text string")
     kept = [r["kept"] for r in repeated_sentences.remove_repeated_sentences(twice).collect()]
-    assert sorted(kept) == ["", "", "A b. C d. E f.", "G. H. I."]
+    assert sorted(kept) == ["", "", long, "A b. C d. E f.", "A b. C d. E f.", "G. H. I."]
+
+
+def test_one_long_repeated_sentence_goes_and_short_ones_stay(spark):
+    rng = random.Random(31)
+    long, short = " ".join(words(rng, 20)) + ". ", "Yes. No. Read more. "
+    chinese = "我们今天在城市的公园里看见很多鸟。"
+    frame = spark.createDataFrame([(k, f"{k} begins. {short}{k} goes on. {long}{k} ends. {chinese}") for k in range(3)], "doc_id long, text string")
+    got = by_id(repeated_sentences.remove_repeated_sentences(frame))
+    assert [got[k]["kept"] for k in range(3)] == [frame.collect()[0]["text"], *(f"{k} begins. {short}{k} goes on. {k} ends. " for k in (1, 2))]
 
 
 def test_texts_are_cut_into_few_runs(spark):
