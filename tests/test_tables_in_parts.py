@@ -1,4 +1,4 @@
-"""Stream jobs over tables that are folders of part files give the rows they give over single files."""
+"""Stream jobs over tables that are folders of part files give the rows they give over single files, and none before the first file arrives."""
 
 from __future__ import annotations
 
@@ -22,6 +22,22 @@ def folders(spark, data_root, tmp_path_factory):
     return whole, parts
 
 
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    """A data folder whose tables have no files yet."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ("taxi_trips", "topic_records", "topic_delivery_log"):
+        (folder / f"{name}.parquet").mkdir()
+    return str(folder)
+
+
+def no_rows(spark, folders, empty_folder, job):
+    """No rows, in the columns and types that the job has for others."""
+    shape = [(f.name, f.dataType) for f in job(spark, folders[0]).schema]
+    result = job(spark, empty_folder)
+    assert [(f.name, f.dataType) for f in result.schema] == shape and result.count() == 0
+
+
 def same_rows(spark, folders, job):
     whole, parts = (normalise(job(spark, folder).collect()) for folder in folders)
     assert whole and parts == whole
@@ -49,3 +65,7 @@ def test_topic_publish_values(spark, folders):
 
 def test_topic_late_deliveries(spark, folders):
     same_rows(spark, folders, jobs.topic_late_deliveries)
+
+
+def test_late_trip_audit_before_the_first_file(spark, folders, empty_folder):
+    no_rows(spark, folders, empty_folder, jobs.stream_late_trip_audit)
