@@ -69,3 +69,8 @@ def test_topic_late_deliveries(spark, folders):
 
 def test_late_trip_audit_before_the_first_file(spark, folders, empty_folder):
     no_rows(spark, folders, empty_folder, jobs.stream_late_trip_audit)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_trip_ingest, jobs.stream_trip_dedup])
+def test_trip_tables_before_the_first_file(spark, folders, empty_folder, job):
+    no_rows(spark, folders, empty_folder, job)
