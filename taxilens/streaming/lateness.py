@@ -16,6 +16,7 @@ from taxilens.streaming.sources import use_rocksdb_state
 DELIVERY_SCHEMA = "delivery_no bigint, topic string, partition int, offset bigint, timestamp timestamp"
 NOTHING_YET = -(1 << 62)  # before any record time
 LATENESS_SCHEMA = "delivery_no bigint, topic string, partition int, offset bigint, at bigint, newest bigint"
+FLAG_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, newest_before timestamp, late boolean"
 
 
 class NewestBefore(StatefulProcessor):

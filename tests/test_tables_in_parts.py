@@ -74,3 +74,8 @@ def test_late_trip_audit_before_the_first_file(spark, folders, empty_folder):
 @pytest.mark.parametrize("job", [jobs.stream_trip_ingest, jobs.stream_trip_dedup])
 def test_trip_tables_before_the_first_file(spark, folders, empty_folder, job):
     no_rows(spark, folders, empty_folder, job)
+
+
+@pytest.mark.parametrize("job", [jobs.topic_drain, jobs.topic_publish_values, jobs.topic_late_deliveries])
+def test_topic_tables_before_the_first_file(spark, folders, empty_folder, job):
+    no_rows(spark, folders, empty_folder, job)
